@@ -1,0 +1,20 @@
+"""Joins against lookup tables, broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (team codes, result phrases, name aliases, format runs) hold tens of rows. A
+# table above this many rows is joined with a regular shuffle join instead of being broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it unchanged.
+
+    The row count is a cheap job over a small table; when the bound does not hold, the caller's
+    join falls back to a sort-merge or shuffled hash join chosen by the planner and AQE.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
