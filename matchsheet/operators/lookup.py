@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it unchanged.
 
-    The row count is a cheap job over a small table; when the bound does not hold, the caller's
-    join falls back to a sort-merge or shuffled hash join chosen by the planner and AQE.
+    Meant for lookup tables read straight from storage: the row count is a cheap job, remembered
+    per plan so repeated lookups in one job do not count again. When the bound does not hold, the
+    join falls back to a sort-merge or shuffled hash join chosen by the planner and AQE. Tables
+    derived by a job (dimensions) are joined plainly instead and AQE broadcasts them at run time
+    only when their materialized size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
