@@ -14,10 +14,10 @@ from matchsheet.sources.tables import Corpus
 CARD = ["page_id", "card_idx"]
 
 
-def card_rows(corpus: Corpus, cards: DataFrame | None = None) -> DataFrame:
-    """Match cards of current results pages, one row per (page_id, card_idx), with edition context."""
+def card_rows(corpus: Corpus, cards: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Match cards of the given results pages (default: current ones), one row per card, with context."""
     cards = corpus.match_cards if cards is None else cards
-    pages = current_pages(corpus, "results")
+    pages = current_pages(corpus, "results") if pages is None else pages
     return cards.join(pages, "page_id").dropDuplicates(CARD)
 
 
@@ -73,9 +73,9 @@ def score_fields(df: DataFrame) -> DataFrame:
                                               F.col("walkover")))
 
 
-def cleaned_cards(corpus: Corpus, cards: DataFrame | None = None) -> DataFrame:
-    """Every cleaned and labelled field of the current cards."""
-    rows = card_rows(corpus, cards)
+def cleaned_cards(corpus: Corpus, cards: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Every cleaned and labelled field of the cards (default: current cards)."""
+    rows = card_rows(corpus, cards, pages)
     return score_fields(with_stage_labels(rows, corpus.format_runs, ["card_idx"]))
 
 

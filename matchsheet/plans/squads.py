@@ -16,13 +16,14 @@ from matchsheet.sources.tables import Corpus
 COORDS = ["page_id", "table_idx", "row_idx"]
 
 
-def squad_rows(corpus: Corpus, cells: DataFrame | None = None) -> DataFrame:
-    """Squad cells of current squads pages, one row per coordinate, with edition context.
+def squad_rows(corpus: Corpus, cells: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Squad cells of the given squads pages (default: current ones), one row per coordinate.
 
-    Repeated copies of a coordinate are identical, so any copy may stand for it.
+    Repeated copies of a coordinate are identical, so any copy may stand for it. ``pages``
+    carries the edition context (page_id, edition_id, year, format, competition, label).
     """
     cells = corpus.squad_cells if cells is None else cells
-    pages = current_pages(corpus, "squads")
+    pages = current_pages(corpus, "squads") if pages is None else pages
     return cells.join(pages, "page_id").dropDuplicates(COORDS)
 
 
@@ -78,8 +79,8 @@ def clean_squad_rows(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_squads(corpus: Corpus) -> DataFrame:
-    return clean_squad_rows(squad_rows(corpus), corpus.name_aliases)
+def cleaned_squads(corpus: Corpus, cells: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
+    return clean_squad_rows(squad_rows(corpus, cells, pages), corpus.name_aliases)
 
 
 # ---------------------------------------------------------------------------

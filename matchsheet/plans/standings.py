@@ -16,10 +16,13 @@ COORDS = ["page_id", "table_idx", "row_idx"]
 TABLE = ["page_id", "table_idx"]
 
 
-def standing_rows(corpus: Corpus, cells: DataFrame | None = None) -> DataFrame:
-    """Standings cells of current results pages, one row per coordinate, with edition context."""
+def standing_rows(corpus: Corpus, cells: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Standings cells of the given results pages (default: current ones), one row per coordinate.
+
+    ``pages`` carries the edition context (page_id, edition_id, year, format, competition, label).
+    """
     cells = corpus.standing_cells if cells is None else cells
-    pages = current_pages(corpus, "results")
+    pages = current_pages(corpus, "results") if pages is None else pages
     return cells.join(pages, "page_id").dropDuplicates(COORDS)
 
 
@@ -50,9 +53,10 @@ def standing_tables(rows: DataFrame) -> DataFrame:
     return tables.withColumn("keep", keep)
 
 
-def kept_standing_rows(corpus: Corpus, cells: DataFrame | None = None) -> DataFrame:
+def kept_standing_rows(corpus: Corpus, cells: DataFrame | None = None,
+                       pages: DataFrame | None = None) -> DataFrame:
     """Rows of the kept standings tables, with normalized headers in ``hdr``."""
-    rows = standing_rows(corpus, cells)
+    rows = standing_rows(corpus, cells, pages)
     kept = standing_tables(rows).where("keep").select(*TABLE)
     return (rows.join(kept, TABLE, "left_semi")
             .withColumn("hdr", tx.normalized_headers(F.col("headers"))))
@@ -83,9 +87,10 @@ def gs_round(label: Column, year: Column) -> Column:
             .otherwise(F.lit("0")))
 
 
-def cleaned_standings(corpus: Corpus, cells: DataFrame | None = None) -> DataFrame:
+def cleaned_standings(corpus: Corpus, cells: DataFrame | None = None,
+                      pages: DataFrame | None = None) -> DataFrame:
     """Every cleaned field of the kept standings rows (all years; labels only where defined)."""
-    rows = kept_standing_rows(corpus, cells)
+    rows = kept_standing_rows(corpus, cells, pages)
     rows = with_group_labels(rows, corpus.format_runs)
     present = F.when(tx.has_field(F.col("cells"), F.col("hdr"), "Result"), F.struct(_field("Result").alias("v")))
     rows = fill_down(rows, present, TABLE, ["row_idx"], "_result_carry")
@@ -118,9 +123,10 @@ def cleaned_standings(corpus: Corpus, cells: DataFrame | None = None) -> DataFra
     return (out.join(phrases, out["result"] == phrases["_phrase"], "left").drop("_phrase"))
 
 
-def labelled_standings(corpus: Corpus, cells: DataFrame | None = None) -> DataFrame:
+def labelled_standings(corpus: Corpus, cells: DataFrame | None = None,
+                       pages: DataFrame | None = None) -> DataFrame:
     """Cleaned standings of editions that have standings (not 1934 or 1938)."""
-    return cleaned_standings(corpus, cells).where(~F.col("year").isin(*presets.NO_STANDINGS_YEARS))
+    return cleaned_standings(corpus, cells, pages).where(~F.col("year").isin(*presets.NO_STANDINGS_YEARS))
 
 
 # ---------------------------------------------------------------------------
