@@ -13,17 +13,21 @@ MAX_BROADCAST_ROWS = 100_000
 _checked: dict[tuple[int, int], bool] = {}
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it unchanged.
 
-    Meant for lookup tables read straight from storage: the row count is a cheap job, remembered
-    per plan so repeated lookups in one job do not count again. When the bound does not hold, the
+    Meant for lookup tables read straight from storage: the row count of a Parquet scan comes from
+    file footers, and is remembered per plan so repeated lookups in one job do not count again.
+    ``bound_by`` is a table whose row count bounds that of ``df`` (the raw lookup table a cleaned
+    lookup is derived from row by row or by grouping); counting it instead avoids running the
+    derivation just to size it. When the bound does not hold, the
     join falls back to a sort-merge or shuffled hash join chosen by the planner and AQE. Tables
     derived by a job (dimensions) are joined plainly instead and AQE broadcasts them at run time
     only when their materialized size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    key = (df.semanticHash(), max_rows)
+    sized = df if bound_by is None else bound_by
+    key = (sized.semanticHash(), max_rows)
     small = _checked.get(key)
     if small is None:
-        small = _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+        small = _checked[key] = sized.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df

@@ -26,8 +26,8 @@ def with_stage_labels(rows: DataFrame, format_runs: DataFrame, order_cols: list[
     stages = run_bounds(format_runs.where(F.col("kind") == "match_stage"), ["format"])
     groups = run_bounds(format_runs.where(F.col("kind") == "match_group"), ["format"])
     out = position_within(rows, ["page_id"], order_cols, "ordinal")
-    out = label_by_runs(out, stages, ["format"], "ordinal", "stage", default=F.lit("Final"))
-    return label_by_runs(out, groups, ["format"], "ordinal", "group_label")
+    out = label_by_runs(out, stages, ["format"], "ordinal", "stage", default=F.lit("Final"), bound_by=format_runs)
+    return label_by_runs(out, groups, ["format"], "ordinal", "group_label", bound_by=format_runs)
 
 
 def winner_of(home: Column, away: Column, hs: Column, as_: Column, hp: Column, ap: Column,

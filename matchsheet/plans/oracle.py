@@ -22,3 +22,8 @@ def reference_sql(name: str) -> str:
 ORACLE_SQL: dict[str, str] = {
     p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")
 }
+# Merging later fetches into a page table and folding a stream of fetches both end, once every
+# fetch is in, at the latest good fetch of each url.
+LATEST_FETCH = ORACLE_SQL.pop("latest_fetch_per_url")
+ORACLE_SQL["page_fetch_upsert"] = LATEST_FETCH
+ORACLE_SQL["page_fetch_stream_latest"] = LATEST_FETCH

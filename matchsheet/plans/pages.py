@@ -181,7 +181,10 @@ def latest_per_url(fetches: DataFrame) -> DataFrame:
     winners = (fetches.select("url", "page_id", "fetched_at", key.alias("_k"))
                .groupBy("url").agg(F.max("_k").alias("_k"))
                .select(F.col("_k.page_id").alias("page_id")))
-    return fetches.select(*FETCH_COLUMNS).join(winners, "page_id", "left_semi").select(*FETCH_COLUMNS)
+    # Identical copies of a fetch (the same batch merged twice) share a page id; keep one. The
+    # semi-join already partitions the rows by page id, so this adds no shuffle of its own.
+    return (fetches.select(*FETCH_COLUMNS).join(winners, "page_id", "left_semi")
+            .dropDuplicates(["page_id"]).select(*FETCH_COLUMNS))
 
 
 def merge_fetches(table: DataFrame, batch: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Publishing jobs: write the star tables out and read them back.
 
-Each job builds the star tables, materializes them once in the shared checkpoint folder (so the
-writes and the read-back do not rebuild them), writes them to a sink below a fresh folder of the
-checkpoint folder unless a target is given, and returns one row per table read back from the sink.
+Each job builds the star tables once (``build_star`` writes each of them to the shared checkpoint
+folder, so the writes and the read-back do not rebuild them), writes them to a sink below a fresh
+folder of the checkpoint folder unless a target is given, and returns one row per table read back
+from the sink.
 """
 
 from __future__ import annotations
@@ -12,17 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchsheet.session import checkpoint_dir, reliable_checkpoint
+from matchsheet.session import checkpoint_dir
 from matchsheet.sources.sinks import publish_catalog, read_csv_tables, write_csv_tables
 from matchsheet.sources.tables import Corpus
 from matchsheet.plans.star import build_star
 
 
-def materialized_star(corpus: Corpus) -> dict[str, DataFrame]:
-    """The six star tables, each checkpointed so later jobs read them instead of rebuilding them."""
-    return {name: reliable_checkpoint(df) for name, df in build_star(corpus).items()}
-
-
 def _work(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
@@ -39,7 +35,7 @@ def _counts(tables: dict[str, DataFrame], where: dict[str, str] | None = None) -
 
 def publish_csv_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the six star tables as CSV folders (header, UTF-8 with byte-order mark)."""
-    tables = materialized_star(Corpus(spark, root))
+    tables = build_star(Corpus(spark, root))
     out = target or _work(spark, "csv")
     paths = write_csv_tables(tables, out)
     back = read_csv_tables(spark, out, {n: df.schema for n, df in tables.items()})
@@ -52,7 +48,7 @@ def reload_csv_tables(spark: SparkSession, root: str, source: str | None = None)
     Without ``source`` the tables are first written to a fresh folder, so the job shows a full
     write-and-read round trip.
     """
-    tables = materialized_star(Corpus(spark, root))
+    tables = build_star(Corpus(spark, root))
     folder = source
     if folder is None:
         folder = _work(spark, "csv")
@@ -64,7 +60,7 @@ def reload_csv_tables(spark: SparkSession, root: str, source: str | None = None)
 def publish_catalog_tables(spark: SparkSession, root: str, database: str = "matchsheet_star",
                            location: str | None = None) -> DataFrame:
     """Drop and recreate a catalog database holding the six typed star tables."""
-    tables = materialized_star(Corpus(spark, root))
+    tables = build_star(Corpus(spark, root))
     where = location or _work(spark, "catalog")
     names = publish_catalog(spark, tables, database, location=where, replace=True)
     back = {n.split(".", 1)[1]: spark.table(n) for n in names}

@@ -42,7 +42,7 @@ def alias_table(aliases: DataFrame) -> DataFrame:
 def with_clean_player(rows: DataFrame, aliases: DataFrame, raw: str = "player", out: str = "player") -> DataFrame:
     """Add the cleaned player name, replacing alias spellings by the preferred one."""
     named = rows.withColumn("_player_clean", clean_name(F.col(raw)))
-    lookup = small_side(alias_table(aliases))
+    lookup = small_side(alias_table(aliases), bound_by=aliases)
     joined = named.join(lookup, named["_player_clean"] == lookup["alias_clean"], "left")
     return (joined.withColumn(out, F.coalesce(F.col("preferred_clean"), F.col("_player_clean")))
             .drop("_player_clean", "alias_clean", "preferred_clean"))

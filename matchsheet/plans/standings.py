@@ -73,7 +73,7 @@ def with_group_labels(rows: DataFrame, format_runs: DataFrame) -> DataFrame:
     """
     bounds = run_bounds(format_runs.where(F.col("kind") == "standing_group"), ["format"])
     labelled = position_within(rows, ["page_id"], ["table_idx", "row_idx"], "position")
-    labelled = label_by_runs(labelled, bounds, ["format"], "position", "group_label")
+    labelled = label_by_runs(labelled, bounds, ["format"], "position", "group_label", bound_by=format_runs)
     no_standings = F.col("year").isin(*presets.NO_STANDINGS_YEARS)
     return labelled.withColumn("group_label", F.when(~no_standings, F.col("group_label")))
 

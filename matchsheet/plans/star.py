@@ -24,6 +24,7 @@ from matchsheet.operators.sequence import dense_ids, keep_first, rows_with_repea
 from matchsheet.plans.matches import cleaned_cards
 from matchsheet.plans.squads import cleaned_squads
 from matchsheet.plans.standings import cleaned_standings
+from matchsheet.session import materialize
 from matchsheet.sources.tables import Corpus
 
 STAR_TABLES = ("tournament_dim", "team_dim", "player_dim", "roster_fact", "match_fact", "group_fact")
@@ -174,20 +175,26 @@ def build_group_fact(standings: DataFrame, tournament_dim: DataFrame, team_dim:
 
 def build_star(corpus: Corpus, squads: DataFrame | None = None, standings: DataFrame | None = None,
                cards: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All six star tables from cleaned staging tables (computed from the corpus by default)."""
-    squads = cleaned_squads(corpus) if squads is None else squads
-    standings = cleaned_standings(corpus) if standings is None else standings
-    cards = cleaned_cards(corpus) if cards is None else cards
-    tournament = build_tournament_dim(corpus.editions)
-    team = build_team_dim(standings, corpus.team_codes)
-    player = build_player_dim(squads)
+    """All six star tables, built once and in dependency order.
+
+    The three cleaned staging tables (computed from the corpus by default) are written once to the
+    shared checkpoint folder, because each feeds a dimension and a fact; each dimension is written
+    before the facts that join it, and each fact is written too, so integrity reports and sinks
+    that read a table several times read files instead of rebuilding the whole plan per use.
+    """
+    squads = materialize(cleaned_squads(corpus) if squads is None else squads, "roster-staging")
+    standings = materialize(cleaned_standings(corpus) if standings is None else standings, "standings-staging")
+    cards = materialize(cleaned_cards(corpus) if cards is None else cards, "match-staging")
+    tournament = materialize(build_tournament_dim(corpus.editions), "tournament_dim")
+    team = materialize(build_team_dim(standings, corpus.team_codes), "team_dim")
+    player = materialize(build_player_dim(squads), "player_dim")
     return {
         "tournament_dim": tournament,
         "team_dim": team,
         "player_dim": player,
-        "roster_fact": build_roster_fact(squads, player, tournament, team),
-        "match_fact": build_match_fact(cards, tournament, team),
-        "group_fact": build_group_fact(with_standings(standings), tournament, team),
+        "roster_fact": materialize(build_roster_fact(squads, player, tournament, team), "roster_fact"),
+        "match_fact": materialize(build_match_fact(cards, tournament, team), "match_fact"),
+        "group_fact": materialize(build_group_fact(with_standings(standings), tournament, team), "group_fact"),
     }
 
 
@@ -239,7 +246,7 @@ def duplicate_player_keys(spark: SparkSession, root: str) -> DataFrame:
 def roster_fact(spark: SparkSession, root: str) -> DataFrame:
     """Roster fact: each player in each edition with team, keys and cleaned squad fields."""
     corpus = Corpus(spark, root)
-    squads = cleaned_squads(corpus)
+    squads = materialize(cleaned_squads(corpus), "roster-staging")
     return build_roster_fact(squads, build_player_dim(squads), build_tournament_dim(corpus.editions),
                              build_team_dim(cleaned_standings(corpus), corpus.team_codes))
 
@@ -255,7 +262,7 @@ def match_fact(spark: SparkSession, root: str) -> DataFrame:
 def group_fact(spark: SparkSession, root: str) -> DataFrame:
     """Group standings fact with dense ids, tournament key and team key."""
     corpus = Corpus(spark, root)
-    standings = cleaned_standings(corpus)
+    standings = materialize(cleaned_standings(corpus), "standings-staging")
     return build_group_fact(with_standings(standings), build_tournament_dim(corpus.editions),
                             build_team_dim(standings, corpus.team_codes))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,3 +57,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Used for tables that feed several later steps of one job (cleaned staging tables, the
+    dimensions every fact joins): they are computed once instead of once per consumer, a lost
+    executor re-reads files instead of recomputing the upstream plan, and the re-read table has
+    real file sizes, so the planner picks broadcast or shuffle joins from measured sizes and later
+    steps prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
