@@ -53,6 +53,11 @@ def country_of(heading) -> "F.Column":
     return tx.empty_to_null(tx.utrim(F.replace(heading, F.lit("[edit]"), F.lit(""))))
 
 
+def club_name(raw) -> "F.Column":
+    """Club trimmed of outer white space; an empty cell means no club is known (null)."""
+    return tx.empty_to_null(tx.utrim(raw))
+
+
 def shirt_number(raw, year) -> "F.Column":
     t = tx.utrim(raw)
     missing = t.isNull() | (t == "")
@@ -75,7 +80,7 @@ def clean_squad_rows(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         tx.birth_age(F.col("birth_age")).alias("age"),
         tx.caps_count(F.col("caps")).alias("caps"),
         tx.digits_int(tx.utrim(F.col("goals"))).alias("goals"),
-        F.col("club"),
+        club_name(F.col("club")).alias("club"),
     )
 
 
