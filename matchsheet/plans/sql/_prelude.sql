@@ -1,5 +1,6 @@
 -- Shared definitions: editions unpivoted to pages, the pages that have cells, which of them is
--- current for its url, and the de-duplicated cell rows of current squads and results pages.
+-- current for its url, the de-duplicated cell rows of current squads and results pages, labelled
+-- match cards, and the rows of kept standings tables with normalized headers.
 WITH ep AS (
     SELECT edition_id, 'squads' AS kind, squads_url AS url, year, label, format, competition FROM editions
     UNION ALL
@@ -62,4 +63,55 @@ WITH ep AS (
            (SELECT r.label FROM stage_runs r WHERE r.kind = 'match_group' AND r.format = mo.format
                      AND mo.ordinal >= r.lo AND (r.hi IS NULL OR mo.ordinal < r.hi)) AS group_label
     FROM mo
+), stc AS (
+    SELECT DISTINCT ON (s.page_id, s.table_idx, s.row_idx) s.*, pe.edition_id, pe.year, pe.format
+    FROM standing_cells s JOIN pe ON pe.page_id = s.page_id AND pe.current AND pe.kind = 'results'
+), stt AS (
+    SELECT page_id, table_idx, any_value(year) AS year, min(table_style) AS table_style, min(headers) AS headers,
+           count(DISTINCT row_idx)::BIGINT AS n_rows
+    FROM stc GROUP BY page_id, table_idx
+), stf AS (
+    SELECT *,
+           contains(regexp_replace(coalesce(table_style, ''), '[\s\x{00A0}]', '', 'g'), 'text-align:center')
+               AND len(list_filter(headers, lambda h: contains(h, 'Team'))) > 0
+               AND len(list_filter(headers, lambda h: contains(h, 'Grp'))) = 0 AS base,
+           len(list_filter(headers, lambda h: contains(h, 'Qualification'))) > 0 AS qual,
+           len(list_filter(headers, lambda h: contains(h, 'Final result'))) > 0 AS fin
+    FROM stt
+), kept AS (
+    SELECT page_id, table_idx, n_rows, headers FROM (
+        SELECT *, max(CASE WHEN base AND (qual OR fin) THEN table_idx END) OVER (PARTITION BY page_id) AS last_candidate
+        FROM stf
+    ) WHERE base AND (qual OR (year = 1950 AND fin AND table_idx = last_candidate))
+), kr AS (
+    SELECT stc.*, list_transform(stc.headers, lambda h:
+               CASE WHEN regexp_replace(regexp_replace(h, '\[[0-9]+\]', '', 'g'), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')
+                         IN ('Qualification', 'Final result') THEN 'Result'
+                    WHEN regexp_replace(regexp_replace(h, '\[[0-9]+\]', '', 'g'), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')
+                         = 'Teamvte' THEN 'Team'
+                    ELSE regexp_replace(regexp_replace(h, '\[[0-9]+\]', '', 'g'), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')
+               END) AS hdr
+    FROM stc JOIN kept USING (page_id, table_idx)
+), krf AS (
+    SELECT kr.*,
+           cells[list_position(hdr, 'Team')] AS f_team,
+           cells[list_position(hdr, 'Pos')] AS f_pos,
+           cells[list_position(hdr, 'GD')] AS f_gd,
+           cells[list_position(hdr, 'GR')] AS f_gr,
+           cells[list_position(hdr, 'Pts')] AS f_pts,
+           CASE WHEN list_position(hdr, 'Result') IS NOT NULL AND len(cells) >= list_position(hdr, 'Result')
+                THEN {'v': cells[list_position(hdr, 'Result')]} END AS f_result
+    FROM kr
+), krr AS (
+    SELECT krf.*,
+           coalesce(nullif(regexp_replace((last_value(f_result IGNORE NULLS) OVER (
+               PARTITION BY page_id, table_idx ORDER BY row_idx
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)).v, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''),
+               'Eliminated') AS base_result
+    FROM krf
+), krs AS (
+    SELECT krr.*,
+           CASE WHEN year > 1970 AND coalesce(contains(f_pts, '[a]'), false)
+                THEN base_result || ' (Fair Play Points)' ELSE base_result END AS result
+    FROM krr
 )
