@@ -30,13 +30,17 @@ def primary_key_violations(tables: dict[str, DataFrame], keys: dict[str, list[st
 
 def foreign_key_violations(tables: dict[str, DataFrame],
                            references: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Non-null references whose value is absent from the parent, counted per value."""
+    """Non-null references whose value is absent from the parent, counted per value.
+
+    References are counted per value before the anti-join (the count is combined on the map
+    side), so a value that covers a large share of the fact rows reaches the join as one row.
+    """
     parts = []
     for child, column, parent, parent_col in references:
-        values = tables[child].where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("value"))
+        values = (tables[child].where(F.col(column).isNotNull())
+                  .groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n")))
         keys = tables[parent].select(F.col(parent_col).cast("string").alias("value")).distinct()
-        missing = (values.join(keys, "value", "left_anti")
-                   .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+        missing = values.join(keys, "value", "left_anti")
         parts.append(missing.select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
                                     "value", "n"))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -223,6 +223,17 @@ def team_dim(spark: SparkSession, root: str) -> DataFrame:
     return build_team_dim(cleaned_standings(corpus), corpus.team_codes)
 
 
+def junk_team_names(spark: SparkSession, root: str) -> DataFrame:
+    """Standings team names shorter than two characters, with their codes.
+
+    Such names are almost always extraction debris (a stray mark left in the team cell). They are
+    reported for review and kept in the team dimension, so keys stay stable between runs.
+    """
+    corpus = Corpus(spark, root)
+    teams = build_team_dim(cleaned_standings(corpus), corpus.team_codes)
+    return teams.where(F.col("junk")).select("team", "team_id")
+
+
 def player_dim(spark: SparkSession, root: str) -> DataFrame:
     """Player dimension: one row per cleaned name and birth date, from the earliest appearance."""
     return build_player_dim(cleaned_squads(Corpus(spark, root)))
