@@ -141,6 +141,11 @@ def parse_html(html: str) -> Element:
     return builder.root
 
 
+def _tree(page: str | Element) -> Element:
+    """The parsed tree of a page given as html text or as an already parsed tree."""
+    return page if isinstance(page, Element) else parse_html(page)
+
+
 # ---------------------------------------------------------------------------
 # Per-page extractors (pure Python, one page at a time)
 # ---------------------------------------------------------------------------
@@ -181,9 +186,9 @@ def table_rows(table: Element) -> tuple[list[str | None], list[list[str | None]]
     return headers, body_cells
 
 
-def page_tables(html: str, classes: list[str]) -> Iterator[dict]:
+def page_tables(html: str | Element, classes: list[str]) -> Iterator[dict]:
     """One dict per body row of every table having all ``classes``."""
-    root = parse_html(html)
+    root = _tree(html)
     wanted = set(classes)
     for table_idx, table in enumerate(root.find_all("table", wanted)):
         headers, body = table_rows(table)
@@ -197,9 +202,9 @@ def page_tables(html: str, classes: list[str]) -> Iterator[dict]:
             }
 
 
-def page_squad_tables(html: str) -> Iterator[dict]:
+def page_squad_tables(html: str | Element) -> Iterator[dict]:
     """Player rows of every squad table, with the last h2 and the last h3 text before its table."""
-    root = parse_html(html)
+    root = _tree(html)
     last = {"h2": None, "h3": None}
     table_idx = 0
     wanted = {"sortable", "wikitable", "plainrowheaders"}
@@ -216,7 +221,7 @@ def page_squad_tables(html: str) -> Iterator[dict]:
 
 def page_headings(html: str, tags: tuple[str, ...] = ("h2", "h3")) -> Iterator[dict]:
     """Raw text of every heading of the given levels, numbered per level in document order."""
-    root = parse_html(html)
+    root = _tree(html)
     counters = dict.fromkeys(tags, 0)
     for el in root.elements():
         if el.tag in counters:
@@ -234,9 +239,9 @@ def _is_card(el: Element) -> bool:
             and (el.attrs.get("itemtype") or "").endswith("SportsEvent"))
 
 
-def page_match_cards(html: str) -> Iterator[dict]:
+def page_match_cards(html: str | Element) -> Iterator[dict]:
     """One dict of raw field texts per match box, in document order."""
-    root = parse_html(html)
+    root = _tree(html)
     cards = [el for el in root.elements() if _is_card(el)]
     for card_idx, card in enumerate(cards):
         fleft = card.find("div", {"fleft"})
@@ -271,14 +276,14 @@ def page_match_cards(html: str) -> Iterator[dict]:
         }
 
 
-def page_layout_rows(html: str) -> Iterator[dict]:
+def page_layout_rows(html: str | Element) -> Iterator[dict]:
     """Rows of plain layout tables (``style="width:100%"``, ``cellspacing="1"``).
 
     An unstyled row with a cell is a date row. A ``font-size:90%`` row with at least four direct
     cells is a match row: home link, score in bold, away link inside a span, venue links. Other
     rows are skipped. ``row_idx`` numbers the kept rows of the page in document order.
     """
-    root = parse_html(html)
+    root = _tree(html)
     row_idx = 0
     for table in root.find_all("table"):
         style = (table.attrs.get("style") or "").replace(" ", "")
@@ -310,7 +315,7 @@ def page_layout_rows(html: str) -> Iterator[dict]:
 
 
 def page_profile(html: str) -> dict:
-    root = parse_html(html)
+    root = _tree(html)
     counts = {"n_squad_tables": 0, "n_wikitables": 0, "n_cards": 0, "n_layout_tables": 0}
     squad = {"sortable", "wikitable", "plainrowheaders"}
     for el in root.elements():
@@ -426,7 +431,7 @@ def _flat_mapper(schema: T.StructType, per_page, extra_col: str | None = None, f
                 for row in rows:
                     out["page_id"].append(page_id)
                     for n in names[1:]:
-                        out[n].append(row[n])
+                        out[n].append(row.get(n))
                     count += 1
                 if count >= flush_rows:
                     yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
@@ -483,6 +488,63 @@ def extract_layout_rows(pages: DataFrame) -> DataFrame:
     return _pages(pages).mapInArrow(_flat_mapper(LAYOUT_ROWS, page_layout_rows), LAYOUT_ROWS)
 
 
+# Every row kind the page jobs read, in one schema: ``part`` says which fields are filled.
+PAGE_PARTS = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("table_idx", T.IntegerType()),
+    T.StructField("row_idx", T.IntegerType()),
+    T.StructField("table_style", T.StringType()),
+    T.StructField("heading_h2", T.StringType()),
+    T.StructField("heading_h3", T.StringType()),
+    T.StructField("headers", STRINGS),
+    T.StructField("cells", STRINGS),
+    T.StructField("card_idx", T.IntegerType()),
+    T.StructField("date_text", T.StringType()),
+    T.StructField("time_text", T.StringType()),
+    T.StructField("home", T.StringType()),
+    T.StructField("score", T.StringType()),
+    T.StructField("away", T.StringType()),
+    T.StructField("goal_rows", STRINGS),
+    T.StructField("location_links", STRINGS),
+    T.StructField("attendance_text", T.StringType()),
+    T.StructField("referee_text", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("venue_links", STRINGS),
+])
+
+
+def page_parts(html: str) -> Iterator[dict]:
+    """Squad-table rows, ``wikitable`` rows, match cards and layout rows of one page, parsed once.
+
+    Each row carries ``part`` (``squad``, ``table``, ``card`` or ``layout``) and the fields of the
+    matching single-purpose extractor; the ordinals are the same as theirs.
+    """
+    root = parse_html(html)
+    for row in page_squad_tables(root):
+        yield {"part": "squad", **row}
+    for row in page_tables(root, ["wikitable"]):
+        yield {"part": "table", **row}
+    for row in page_match_cards(root):
+        yield {"part": "card", **row}
+    for row in page_layout_rows(root):
+        yield {"part": "layout", **row}
+
+
+def extract_page_parts(pages: DataFrame) -> DataFrame:
+    """All four row kinds of every page in one pass: each page is scanned and parsed once.
+
+    Meant for jobs that need several kinds (the whole pipeline from pages): the result is far
+    smaller than the html, so it is written once and each kind is then read back by ``part``.
+    """
+    return _pages(pages).mapInArrow(_flat_mapper(PAGE_PARTS, page_parts), PAGE_PARTS)
+
+
+def part_rows(parts: DataFrame, part: str, schema: T.StructType) -> DataFrame:
+    """The rows of one kind from :func:`extract_page_parts`, in the schema of its own extractor."""
+    return parts.where(parts["part"] == part).select(*schema.fieldNames())
+
+
 def profile_pages(pages: DataFrame) -> DataFrame:
     """Count per page the squad tables, wikitables, match cards and layout tables."""
     return _pages(pages).mapInArrow(_flat_mapper(PROFILE, lambda h: [page_profile(h)]), PROFILE)

@@ -3,6 +3,10 @@
 Each job extracts rows from every good stored page in the task that scans it (the html never
 moves), keeps the rows of the chosen fetch of each edition's page by a semi-join on ``page_id``,
 and then runs the same cleaning steps as the jobs over pre-extracted cells.
+
+A single-kind job parses only the pages carrying its marker. The whole pipeline needs all four
+row kinds, so it scans and parses every page once (``extract_page_parts``), writes the extracted
+rows and the page choice once, and feeds every kind from those two small tables.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from matchsheet.plans.pages import chosen_pages, good_fetch, heading_tag, spread
 from matchsheet.plans.squads import clean_squad_rows, cleaned_squads, squad_rows
 from matchsheet.plans.standings import cleaned_standings
 from matchsheet.plans.star import build_star, star_integrity, table_summary, with_standings
+from matchsheet.session import materialize
 from matchsheet.sources.tables import Corpus
 
 CONTEXT = ["page_id", "edition_id", "year", "format", "competition", "label"]
@@ -30,18 +35,28 @@ def _pages_containing(corpus: Corpus, marker: str) -> DataFrame:
     return spread_pages(store.where(good_fetch() & F.col("html").contains(marker)).select("page_id", "html"))
 
 
+def _chosen(corpus: Corpus, kind: str, chosen: DataFrame | None) -> DataFrame:
+    """Chosen pages of one kind: from ``chosen`` (all kinds, computed once) when given."""
+    if chosen is None:
+        return chosen_pages(corpus, kind)
+    return chosen.where(F.col("kind") == kind)
+
+
 def _header_key(h):
     return tx.utrim(F.regexp_replace(h, r"\[[0-9]+\]", ""))
 
 
-def squad_cells_from_pages(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+def squad_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
+                           chosen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Squad rows of the chosen squads pages in the shape of extracted squad cells, and their context.
 
     Columns are found by header name (footnotes removed): ``No.``, ``Pos.``, ``Player``,
-    ``Date of birth (age)``, ``Caps``, ``Goals`` and ``Club``.
+    ``Date of birth (age)``, ``Caps``, ``Goals`` and ``Club``. ``parts`` (rows of
+    ``extract_page_parts``) and ``chosen`` (all chosen pages) replace the page scans when given.
     """
-    chosen = chosen_pages(corpus, "squads").select(*CONTEXT)
-    rows = H.extract_squad_tables(_pages_containing(corpus, "plainrowheaders"))
+    chosen = _chosen(corpus, "squads", chosen).select(*CONTEXT)
+    rows = (H.extract_squad_tables(_pages_containing(corpus, "plainrowheaders")) if parts is None
+            else H.part_rows(parts, "squad", H.SQUAD_ROWS))
     rows = rows.join(chosen.select("page_id", "year"), "page_id")
     heading = F.when(heading_tag(F.col("year")) == "h2", F.col("heading_h2")).otherwise(F.col("heading_h3"))
     keys = F.transform(F.col("headers"), _header_key)
@@ -58,32 +73,38 @@ def squad_cells_from_pages(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     return cells, chosen
 
 
-def standing_cells_from_pages(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+def standing_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
+                              chosen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Body rows of ``wikitable`` tables on the chosen results pages, and their context."""
-    chosen = chosen_pages(corpus, "results").select(*CONTEXT)
-    rows = H.extract_tables(_pages_containing(corpus, "wikitable"), ["wikitable"])
+    chosen = _chosen(corpus, "results", chosen).select(*CONTEXT)
+    rows = (H.extract_tables(_pages_containing(corpus, "wikitable"), ["wikitable"]) if parts is None
+            else H.part_rows(parts, "table", H.TABLE_ROWS))
     return rows.join(chosen.select("page_id"), "page_id", "left_semi"), chosen
 
 
-def layout_rows_from_pages(corpus: Corpus) -> DataFrame:
+def layout_rows_from_pages(corpus: Corpus, parts: DataFrame | None = None,
+                           chosen: DataFrame | None = None) -> DataFrame:
     """Match rows of the layout tables on chosen results pages, each with the date above it."""
-    chosen = chosen_pages(corpus, "results").where(F.col("year").isin(*presets.LAYOUT_TABLE_YEARS))
-    rows = H.extract_layout_rows(_pages_containing(corpus, "cellspacing"))
+    chosen = _chosen(corpus, "results", chosen).where(F.col("year").isin(*presets.LAYOUT_TABLE_YEARS))
+    rows = (H.extract_layout_rows(_pages_containing(corpus, "cellspacing")) if parts is None
+            else H.part_rows(parts, "layout", H.LAYOUT_ROWS))
     rows = rows.join(chosen.select(*CONTEXT), "page_id")
     rows = fill_down(rows, F.col("date_text"), ["page_id"], ["row_idx"], "match_date_text")
     return rows.where(F.col("kind") == "match")
 
 
-def card_cells_from_pages(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+def card_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
+                          chosen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Match rows of the chosen results pages: layout-table rows first, then match boxes.
 
     Layout rows become cards with the joined venue links as their only location and no time,
     attendance, referee or goals; box ``card_idx`` values follow the layout rows of their page.
     """
-    chosen = chosen_pages(corpus, "results").select(*CONTEXT)
-    cards = H.extract_match_cards(_pages_containing(corpus, "footballbox"))
-    cards = cards.join(chosen.select("page_id"), "page_id", "left_semi")
-    layout = layout_rows_from_pages(corpus)
+    results = _chosen(corpus, "results", chosen).select(*CONTEXT)
+    cards = (H.extract_match_cards(_pages_containing(corpus, "footballbox")) if parts is None
+             else H.part_rows(parts, "card", H.CARDS))
+    cards = cards.join(results.select("page_id"), "page_id", "left_semi")
+    layout = layout_rows_from_pages(corpus, parts, chosen)
     layout = position_within(layout, ["page_id"], ["row_idx"], "card_idx")
     n_layout = layout.groupBy("page_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     venue = F.array_join(F.col("venue_links"), ", ")
@@ -97,7 +118,7 @@ def card_cells_from_pages(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     boxes = (cards.join(n_layout, "page_id", "left")
              .withColumn("card_idx", (F.col("card_idx") + F.coalesce(F.col("_n"), F.lit(0))).cast("int"))
              .drop("_n"))
-    return boxes.unionByName(layout_cards), chosen
+    return boxes.unionByName(layout_cards), results
 
 
 def rosters_from_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -135,10 +156,17 @@ def layout_table_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_from_pages(corpus: Corpus) -> dict[str, DataFrame]:
-    """The six star tables built from the stored pages alone."""
-    sq_cells, sq_pages = squad_cells_from_pages(corpus)
-    st_cells, st_pages = standing_cells_from_pages(corpus)
-    mc_cells, mc_pages = card_cells_from_pages(corpus)
+    """The six star tables built from the stored pages alone.
+
+    The page store is read twice in all: once for the page choice (fetch metadata; the html
+    column is only tested for null) and once to parse every good page a single time.
+    """
+    chosen = materialize(chosen_pages(corpus), "chosen-pages")
+    good = corpus.page_store.where(good_fetch()).select("page_id", "html")
+    parts = materialize(H.extract_page_parts(spread_pages(good)), "page-parts")
+    sq_cells, sq_pages = squad_cells_from_pages(corpus, parts, chosen)
+    st_cells, st_pages = standing_cells_from_pages(corpus, parts, chosen)
+    mc_cells, mc_pages = card_cells_from_pages(corpus, parts, chosen)
     return build_star(corpus,
                       squads=cleaned_squads(corpus, sq_cells, sq_pages),
                       standings=cleaned_standings(corpus, st_cells, st_pages),
