@@ -518,9 +518,11 @@ def page_parts(html: str) -> Iterator[dict]:
     """Squad-table rows, ``wikitable`` rows, match cards and layout rows of one page, parsed once.
 
     Each row carries ``part`` (``squad``, ``table``, ``card`` or ``layout``) and the fields of the
-    matching single-purpose extractor; the ordinals are the same as theirs.
+    matching single-purpose extractor; the ordinals are the same as theirs. A first row with part
+    ``page`` and no fields records that the page was read.
     """
     root = parse_html(html)
+    yield {"part": "page"}
     for row in page_squad_tables(root):
         yield {"part": "squad", **row}
     for row in page_tables(root, ["wikitable"]):

@@ -158,12 +158,13 @@ def layout_table_matches(spark: SparkSession, root: str) -> DataFrame:
 def star_from_pages(corpus: Corpus) -> dict[str, DataFrame]:
     """The six star tables built from the stored pages alone.
 
-    The page store is read twice in all: once for the page choice (fetch metadata; the html
-    column is only tested for null) and once to parse every good page a single time.
+    The html column is read once: the parse pass reads every good fetch a single time and
+    records which pages it read, so the page choice needs only the fetch metadata columns.
     """
-    chosen = materialize(chosen_pages(corpus), "chosen-pages")
     good = corpus.page_store.where(good_fetch()).select("page_id", "html")
     parts = materialize(H.extract_page_parts(spread_pages(good)), "page-parts")
+    read = parts.where(F.col("part") == "page").select("page_id")
+    chosen = materialize(chosen_pages(corpus, good_ids=read), "chosen-pages")
     sq_cells, sq_pages = squad_cells_from_pages(corpus, parts, chosen)
     st_cells, st_pages = standing_cells_from_pages(corpus, parts, chosen)
     mc_cells, mc_pages = card_cells_from_pages(corpus, parts, chosen)

@@ -42,17 +42,25 @@ def good_fetch(c: DataFrame | None = None) -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
 
-def latest_good_fetches(page_store: DataFrame) -> DataFrame:
-    """Per url, the good fetch (status 200, html present) with the latest time; ties: larger id."""
+def latest_good_fetches(page_store: DataFrame, good_ids: DataFrame | None = None) -> DataFrame:
+    """Per url, the good fetch (status 200, html present) with the latest time; ties: larger id.
+
+    ``good_ids`` (one ``page_id`` per good fetch, e.g. the pages a parse pass has already read)
+    replaces the good-fetch test, so the choice then reads fetch metadata only, never the html.
+    """
     best = F.max(F.struct("fetched_at", "page_id"))
-    return (page_store.where(good_fetch())
-            .groupBy("url").agg(best.alias("_b"))
+    if good_ids is None:
+        good = page_store.where(good_fetch())
+    else:
+        good = page_store.select("url", "page_id", "fetched_at").join(good_ids, "page_id", "left_semi")
+    return (good.groupBy("url").agg(best.alias("_b"))
             .select("url", F.col("_b.page_id").alias("page_id"), F.col("_b.fetched_at").alias("fetched_at")))
 
 
-def manifest_meta(corpus: Corpus) -> DataFrame:
+def manifest_meta(corpus: Corpus, good_ids: DataFrame | None = None) -> DataFrame:
     """Editions paired with their chosen fetches, without the page text."""
-    chosen = latest_good_fetches(corpus.page_store.select("url", "page_id", "fetched_at", "status", "html"))
+    chosen = latest_good_fetches(corpus.page_store.select("url", "page_id", "fetched_at", "status", "html"),
+                                 good_ids)
     return (edition_pages(corpus.editions)
             .join(chosen, "url", "left")
             .withColumn("found", F.col("page_id").isNotNull()))
@@ -72,9 +80,9 @@ def page_manifest(spark: SparkSession, root: str) -> DataFrame:
             .select("edition_id", "kind", "url", "year", "label", "page_id", "fetched_at", "html", "found"))
 
 
-def chosen_pages(corpus: Corpus, kind: str | None = None) -> DataFrame:
+def chosen_pages(corpus: Corpus, kind: str | None = None, good_ids: DataFrame | None = None) -> DataFrame:
     """Chosen fetches of the manifest with edition context (no html), optionally of one kind."""
-    meta = manifest_meta(corpus).where(F.col("found"))
+    meta = manifest_meta(corpus, good_ids).where(F.col("found"))
     if kind:
         meta = meta.where(F.col("kind") == kind)
     return meta.select("page_id", "edition_id", "kind", "year", "format", "competition", "label")

@@ -117,3 +117,26 @@ def test_extractors_run_as_spark_jobs(spark):
     assert [(r.page_id, r.card_idx, r.home) for r in cards] == [(2, 0, "Arland"), (2, 1, "Corvia")]
     heads = H.extract_headings(pages, ("h3",)).orderBy("ordinal").collect()
     assert [r.text for r in heads] == ["Arland[edit]", "Borvia[edit]", "Statistics[edit]"]
+
+
+def test_single_pass_parts_equal_the_single_purpose_extractors():
+    page = SQUAD_PAGE + STANDINGS_PAGE + CARD_PAGE + LAYOUT_PAGE
+    parts = list(H.page_parts(page))
+    assert parts[0] == {"part": "page"}
+
+    def strip(rows):
+        return [{k: v for k, v in r.items() if k != "part"} for r in rows]
+
+    assert strip(p for p in parts if p["part"] == "squad") == list(H.page_squad_tables(page))
+    assert strip(p for p in parts if p["part"] == "table") == list(H.page_tables(page, ["wikitable"]))
+    assert strip(p for p in parts if p["part"] == "card") == list(H.page_match_cards(page))
+    assert strip(p for p in parts if p["part"] == "layout") == list(H.page_layout_rows(page))
+
+
+def test_single_pass_extractor_as_a_spark_job(spark):
+    pages = spark.createDataFrame([(7, SQUAD_PAGE + CARD_PAGE)], "page_id long, html string")
+    parts = H.extract_page_parts(pages)
+    counts = {r.part: r["count"] for r in parts.groupBy("part").count().collect()}
+    assert counts == {"page": 1, "squad": 3, "table": 4, "card": 2}
+    cards = H.part_rows(parts, "card", H.CARDS)
+    assert cards.columns == H.CARDS.fieldNames() and cards.count() == 2
