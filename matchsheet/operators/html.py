@@ -514,32 +514,46 @@ PAGE_PARTS = T.StructType([
 ])
 
 
-def page_parts(html: str) -> Iterator[dict]:
-    """Squad-table rows, ``wikitable`` rows, match cards and layout rows of one page, parsed once.
-
-    Each row carries ``part`` (``squad``, ``table``, ``card`` or ``layout``) and the fields of the
-    matching single-purpose extractor; the ordinals are the same as theirs. A first row with part
-    ``page`` and no fields records that the page was read.
-    """
-    root = parse_html(html)
-    yield {"part": "page"}
-    for row in page_squad_tables(root):
-        yield {"part": "squad", **row}
-    for row in page_tables(root, ["wikitable"]):
-        yield {"part": "table", **row}
-    for row in page_match_cards(root):
-        yield {"part": "card", **row}
-    for row in page_layout_rows(root):
-        yield {"part": "layout", **row}
+# The row kinds of one parse pass and the text a page must contain to hold any row of that kind.
+PART_MARKERS = {"squad": "plainrowheaders", "table": "wikitable", "card": "footballbox", "layout": "cellspacing"}
+ALL_PARTS = tuple(PART_MARKERS)
 
 
-def extract_page_parts(pages: DataFrame) -> DataFrame:
-    """All four row kinds of every page in one pass: each page is scanned and parsed once.
+def page_parts(html: str, parts: tuple[str, ...] = ALL_PARTS) -> Iterator[dict]:
+    """The requested row kinds of one page, parsed once: squad-table rows (``squad``), ``wikitable``
+    rows (``table``), match cards (``card``) and layout rows (``layout``).
 
-    Meant for jobs that need several kinds (the whole pipeline from pages): the result is far
-    smaller than the html, so it is written once and each kind is then read back by ``part``.
+    Each row carries ``part`` and the fields of the matching single-purpose extractor; the ordinals
+    are the same as theirs. A first row with part ``page`` and no fields records that the page was
+    read. A page without the marker text of any requested kind is not parsed at all.
+    """
+    yield {"part": "page"}
+    if not any(PART_MARKERS[p] in html for p in parts):
+        return
+    root = parse_html(html)
+    if "squad" in parts:
+        for row in page_squad_tables(root):
+            yield {"part": "squad", **row}
+    if "table" in parts:
+        for row in page_tables(root, ["wikitable"]):
+            yield {"part": "table", **row}
+    if "card" in parts:
+        for row in page_match_cards(root):
+            yield {"part": "card", **row}
+    if "layout" in parts:
+        for row in page_layout_rows(root):
+            yield {"part": "layout", **row}
+
+
+def extract_page_parts(pages: DataFrame, parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
+    """The requested row kinds of every page in one pass: each page is scanned and parsed once.
+
+    Every page gets a ``page`` row, so the result also tells which pages were read; jobs use that to
+    choose pages from fetch metadata without reading the html again. The result is far smaller than
+    the html, so callers write it once and read each kind back by ``part``.
     """
-    return _pages(pages).mapInArrow(_flat_mapper(PAGE_PARTS, page_parts), PAGE_PARTS)
+    wanted = tuple(parts)
+    return _pages(pages).mapInArrow(_flat_mapper(PAGE_PARTS, lambda h: page_parts(h, wanted)), PAGE_PARTS)
 
 
 def part_rows(parts: DataFrame, part: str, schema: T.StructType) -> DataFrame:

@@ -121,31 +121,48 @@ def card_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
     return boxes.unionByName(layout_cards), results
 
 
+def read_pages_once(corpus: Corpus, parts: tuple[str, ...] = H.ALL_PARTS) -> tuple[DataFrame, DataFrame]:
+    """Parse the good stored pages once for the given row kinds; return the rows and the page choice.
+
+    The extracted rows (far smaller than the html) are written once to the checkpoint folder. The
+    pass records every good page it read, so the page choice scans only fetch metadata and the
+    html column is read a single time.
+    """
+    good = corpus.page_store.where(good_fetch()).select("page_id", "html")
+    rows = materialize(H.extract_page_parts(spread_pages(good), parts), "page-parts")
+    read = rows.where(F.col("part") == "page").select("page_id")
+    return rows, materialize(chosen_pages(corpus, good_ids=read), "chosen-pages")
+
+
 def rosters_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Roster staging table extracted and cleaned from each edition's chosen squads page."""
     corpus = Corpus(spark, root)
-    cells, chosen = squad_cells_from_pages(corpus)
-    return clean_squad_rows(squad_rows(corpus, cells, chosen), corpus.name_aliases)
+    parts, chosen = read_pages_once(corpus, ("squad",))
+    cells, pages = squad_cells_from_pages(corpus, parts, chosen)
+    return clean_squad_rows(squad_rows(corpus, cells, pages), corpus.name_aliases)
 
 
 def standings_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Standings staging table extracted from each edition's chosen results page."""
     corpus = Corpus(spark, root)
-    cells, chosen = standing_cells_from_pages(corpus)
-    return with_standings(cleaned_standings(corpus, cells, chosen)).drop("format", "competition", "position")
+    parts, chosen = read_pages_once(corpus, ("table",))
+    cells, pages = standing_cells_from_pages(corpus, parts, chosen)
+    return with_standings(cleaned_standings(corpus, cells, pages)).drop("format", "competition", "position")
 
 
 def matches_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Match staging table from match boxes and layout tables of each edition's chosen results page."""
     corpus = Corpus(spark, root)
-    cards, chosen = card_cells_from_pages(corpus)
-    return cleaned_cards(corpus, cards, chosen).select(*STAGING_COLUMNS)
+    parts, chosen = read_pages_once(corpus, ("card", "layout"))
+    cards, pages = card_cells_from_pages(corpus, parts, chosen)
+    return cleaned_cards(corpus, cards, pages).select(*STAGING_COLUMNS)
 
 
 def layout_table_matches(spark: SparkSession, root: str) -> DataFrame:
     """Matches of layout-table results pages: date, teams, score, venue, stage and group."""
     corpus = Corpus(spark, root)
-    rows = layout_rows_from_pages(corpus)
+    parts, chosen = read_pages_once(corpus, ("layout",))
+    rows = layout_rows_from_pages(corpus, parts, chosen)
     rows = with_stage_labels(rows, corpus.format_runs, ["row_idx"])
     return rows.select(
         "page_id", "edition_id", "ordinal", F.col("match_date_text").alias("date_text"),
@@ -161,10 +178,7 @@ def star_from_pages(corpus: Corpus) -> dict[str, DataFrame]:
     The html column is read once: the parse pass reads every good fetch a single time and
     records which pages it read, so the page choice needs only the fetch metadata columns.
     """
-    good = corpus.page_store.where(good_fetch()).select("page_id", "html")
-    parts = materialize(H.extract_page_parts(spread_pages(good)), "page-parts")
-    read = parts.where(F.col("part") == "page").select("page_id")
-    chosen = materialize(chosen_pages(corpus, good_ids=read), "chosen-pages")
+    parts, chosen = read_pages_once(corpus)
     sq_cells, sq_pages = squad_cells_from_pages(corpus, parts, chosen)
     st_cells, st_pages = standing_cells_from_pages(corpus, parts, chosen)
     mc_cells, mc_pages = card_cells_from_pages(corpus, parts, chosen)
