@@ -114,4 +114,36 @@ WITH ep AS (
            CASE WHEN year > 1970 AND coalesce(contains(f_pts, '[a]'), false)
                 THEN base_result || ' (Fair Play Points)' ELSE base_result END AS result
     FROM krr
+), births AS (
+    SELECT sq.*, regexp_replace(replace(birth_age, chr(160), ' '), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS bt
+    FROM sq
+), birth_fields AS (
+    SELECT births.*,
+           (bt IS NULL OR bt = '' OR contains(lower(bt), 'unknown')) AS birth_missing,
+           coalesce(regexp_matches(bt, '^(.*)\((age|aged|ages)\s+([0-9]+)\)$'), false) AS with_age,
+           regexp_replace(regexp_extract(bt, '^(.*)\((age|aged|ages)\s+([0-9]+)\)$', 1),
+                          '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS date_part
+    FROM births
+), birth_parsed AS (
+    SELECT birth_fields.*,
+           CASE WHEN birth_missing THEN NULL
+                WHEN with_age THEN coalesce(try_strptime(date_part, '%d %B %Y'), try_strptime(date_part, '%B %d, %Y'))::DATE
+                WHEN regexp_matches(bt, '^[0-9]{4}$') THEN make_date(bt::INTEGER, 1, 1)
+           END AS birth_date,
+           CASE WHEN birth_missing THEN NULL
+                WHEN with_age THEN TRY_CAST(regexp_extract(bt, '^(.*)\((age|aged|ages)\s+([0-9]+)\)$', 3) AS INTEGER)
+           END AS age
+    FROM birth_fields
+), std AS (
+    SELECT krf.*,
+           nullif(regexp_replace(replace(regexp_replace(f_team, ' \((H|C)\)', '', 'g'), chr(160), ' '),
+                                 '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS team,
+           row_number() OVER (PARTITION BY page_id ORDER BY table_idx, row_idx) - 1 AS position
+    FROM krf
+), std_labelled AS (
+    SELECT std.*,
+           CASE WHEN year NOT IN (1934, 1938) THEN
+               (SELECT r.label FROM stage_runs r WHERE r.kind = 'standing_group' AND r.format = std.format
+                    AND std.position >= r.lo AND (r.hi IS NULL OR std.position < r.hi)) END AS group_label
+    FROM std
 )
