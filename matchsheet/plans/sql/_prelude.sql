@@ -146,4 +146,13 @@ WITH ep AS (
                (SELECT r.label FROM stage_runs r WHERE r.kind = 'standing_group' AND r.format = std.format
                     AND std.position >= r.lo AND (r.hi IS NULL OR std.position < r.hi)) END AS group_label
     FROM std
+), team_keys AS (
+    SELECT n.team, coalesce(tc.code, upper(substr(n.team, 1, 3))) AS team_id
+    FROM (SELECT DISTINCT team FROM std WHERE team IS NOT NULL AND team <> 'Match Drawn') n
+    LEFT JOIN team_codes tc ON tc.team = n.team
+    UNION ALL
+    SELECT 'Match Drawn', 'Draw'
+), tournament_keys AS (
+    SELECT edition_id, upper(substr(substr(label, 1, length(label) - 5), 1, 3)) || '-' || right(label, 2) AS tournament_id
+    FROM editions
 )
