@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchsheet import presets
 from matchsheet.functions import text as tx
 from matchsheet.operators import html as H
+from matchsheet.operators.lookup import small_side
 from matchsheet.session import checkpoint_dir
 from matchsheet.sources.tables import Corpus
 
@@ -75,9 +76,15 @@ def page_manifest(spark: SparkSession, root: str) -> DataFrame:
     """
     corpus = Corpus(spark, root)
     meta = manifest_meta(corpus)
-    html = corpus.page_store.select("page_id", "html")
-    return (meta.join(html, "page_id", "left")
-            .select("edition_id", "kind", "url", "year", "label", "page_id", "fetched_at", "html", "found"))
+    cols = ["edition_id", "kind", "url", "year", "label", "page_id", "fetched_at", "html", "found"]
+    # The page text stays where it is scanned: the chosen fetches (at most two per edition, a bound
+    # checked on the editions table) are broadcast into an inner join with the page store, and the
+    # editions whose page is missing are added back with null text. A left join would have to
+    # broadcast or shuffle the html side instead.
+    chosen = small_side(meta.where(F.col("found")), bound_by=edition_pages(corpus.editions))
+    found = corpus.page_store.select("page_id", "html").join(chosen, "page_id").select(*cols)
+    missing = meta.where(~F.col("found")).withColumn("html", F.lit(None).cast("string")).select(*cols)
+    return found.unionByName(missing)
 
 
 def chosen_pages(corpus: Corpus, kind: str | None = None, good_ids: DataFrame | None = None) -> DataFrame:
