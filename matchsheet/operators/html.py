@@ -511,24 +511,31 @@ PAGE_PARTS = T.StructType([
     T.StructField("referee_text", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("venue_links", STRINGS),
+    T.StructField("tag", T.StringType()),
+    T.StructField("ordinal", T.IntegerType()),
+    T.StructField("text", T.StringType()),
 ])
 
 
-# The row kinds of one parse pass and the text a page must contain to hold any row of that kind.
-PART_MARKERS = {"squad": "plainrowheaders", "table": "wikitable", "card": "footballbox", "layout": "cellspacing"}
-ALL_PARTS = tuple(PART_MARKERS)
+# The row kinds of one parse pass and the text a page must contain to hold any row of that kind
+# (headings have no such text: every page is parsed for them).
+PART_MARKERS = {"squad": "plainrowheaders", "table": "wikitable", "card": "footballbox", "layout": "cellspacing",
+                "heading": None}
+# The kinds the whole pipeline from pages reads.
+ALL_PARTS = ("squad", "table", "card", "layout")
 
 
 def page_parts(html: str, parts: tuple[str, ...] = ALL_PARTS) -> Iterator[dict]:
     """The requested row kinds of one page, parsed once: squad-table rows (``squad``), ``wikitable``
-    rows (``table``), match cards (``card``) and layout rows (``layout``).
+    rows (``table``), match cards (``card``), layout rows (``layout``) and h2/h3 headings
+    (``heading``).
 
     Each row carries ``part`` and the fields of the matching single-purpose extractor; the ordinals
     are the same as theirs. A first row with part ``page`` and no fields records that the page was
     read. A page without the marker text of any requested kind is not parsed at all.
     """
     yield {"part": "page"}
-    if not any(PART_MARKERS[p] in html for p in parts):
+    if not any(PART_MARKERS[p] is None or PART_MARKERS[p] in html for p in parts):
         return
     root = parse_html(html)
     if "squad" in parts:
@@ -543,6 +550,9 @@ def page_parts(html: str, parts: tuple[str, ...] = ALL_PARTS) -> Iterator[dict]:
     if "layout" in parts:
         for row in page_layout_rows(root):
             yield {"part": "layout", **row}
+    if "heading" in parts:
+        for row in page_headings(root):
+            yield {"part": "heading", **row}
 
 
 def extract_page_parts(pages: DataFrame, parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:

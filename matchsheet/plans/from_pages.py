@@ -19,11 +19,10 @@ from matchsheet.functions import text as tx
 from matchsheet.operators import html as H
 from matchsheet.operators.sequence import fill_down, position_within
 from matchsheet.plans.matches import STAGING_COLUMNS, cleaned_cards, with_stage_labels
-from matchsheet.plans.pages import chosen_pages, good_fetch, heading_tag, spread_pages
+from matchsheet.plans.pages import chosen_pages, good_fetch, heading_tag, read_pages_once, spread_pages
 from matchsheet.plans.squads import clean_squad_rows, cleaned_squads, squad_rows
 from matchsheet.plans.standings import cleaned_standings
 from matchsheet.plans.star import build_star, star_integrity, table_summary, with_standings
-from matchsheet.session import materialize
 from matchsheet.sources.tables import Corpus
 
 CONTEXT = ["page_id", "edition_id", "year", "format", "competition", "label"]
@@ -121,19 +120,6 @@ def card_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
     return boxes.unionByName(layout_cards), results
 
 
-def read_pages_once(corpus: Corpus, parts: tuple[str, ...] = H.ALL_PARTS) -> tuple[DataFrame, DataFrame]:
-    """Parse the good stored pages once for the given row kinds; return the rows and the page choice.
-
-    The extracted rows (far smaller than the html) are written once to the checkpoint folder. The
-    pass records every good page it read, so the page choice scans only fetch metadata and the
-    html column is read a single time.
-    """
-    good = corpus.page_store.where(good_fetch()).select("page_id", "html")
-    rows = materialize(H.extract_page_parts(spread_pages(good), parts), "page-parts")
-    read = rows.where(F.col("part") == "page").select("page_id")
-    return rows, materialize(chosen_pages(corpus, good_ids=read), "chosen-pages")
-
-
 def rosters_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Roster staging table extracted and cleaned from each edition's chosen squads page."""
     corpus = Corpus(spark, root)

@@ -17,7 +17,7 @@ from matchsheet import presets
 from matchsheet.functions import text as tx
 from matchsheet.operators import html as H
 from matchsheet.operators.lookup import small_side
-from matchsheet.session import checkpoint_dir
+from matchsheet.session import checkpoint_dir, materialize
 from matchsheet.sources.tables import Corpus
 
 KINDS = ("squads", "results")
@@ -263,6 +263,19 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def read_pages_once(corpus: Corpus, parts: tuple[str, ...] = H.ALL_PARTS) -> tuple[DataFrame, DataFrame]:
+    """Parse the good stored pages once for the given row kinds; return the rows and the page choice.
+
+    The extracted rows (far smaller than the html) are written once to the checkpoint folder. The
+    pass records every good page it read, so the page choice scans only fetch metadata and the
+    html column is read a single time.
+    """
+    good = corpus.page_store.where(good_fetch()).select("page_id", "html")
+    rows = materialize(H.extract_page_parts(spread_pages(good), parts), "page-parts")
+    read = rows.where(F.col("part") == "page").select("page_id")
+    return rows, materialize(chosen_pages(corpus, good_ids=read), "chosen-pages")
+
+
 def heading_tag(year: Column) -> Column:
     return F.when(year.isin(*presets.H2_HEADING_YEARS), F.lit("h2")).otherwise(F.lit("h3"))
 
@@ -272,12 +285,14 @@ def page_headings(spark: SparkSession, root: str) -> DataFrame:
 
     The level is h2 for 1934 and 1938 editions, h3 otherwise; the text loses every ``[edit]`` and
     its outer white space. Headings that are not teams are kept. Headings are extracted from the
-    stored pages where they are scanned and only the small heading rows meet the page choice.
+    stored pages where they are scanned (the html is read once) and only the small heading rows
+    meet the page choice.
     """
     corpus = Corpus(spark, root)
-    chosen = chosen_pages(corpus, "squads").select("page_id", heading_tag(F.col("year")).alias("tag"))
-    pages = corpus.page_store.where(good_fetch()).select("page_id", "html")
-    heads = H.extract_headings(spread_pages(pages)).join(chosen, ["page_id", "tag"])
+    parts, chosen = read_pages_once(corpus, ("heading",))
+    squads = (chosen.where(F.col("kind") == "squads")
+              .select("page_id", heading_tag(F.col("year")).alias("tag")))
+    heads = H.part_rows(parts, "heading", H.HEADINGS).join(squads, ["page_id", "tag"])
     return heads.select("page_id", "ordinal",
                         tx.utrim(F.replace(F.col("text"), F.lit("[edit]"), F.lit(""))).alias("text"))
 
