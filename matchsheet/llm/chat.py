@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
-PROBE = ""
+PROBE = "\uE000"
+STRETCH = 8
 
 
 def marked_turns(turns: list[Turn]) -> str:
@@ -45,19 +46,44 @@ def parse_marked_turns(formatted: str) -> list[Turn]:
 def turn_spans(turns: list[Turn], render: Callable[[list[Turn]], str]) -> tuple[str, list[tuple[int, int]] | None]:
     """The rendered conversation and where each turn's text lies in it, escaped as it is there.
 
-    The spans are null if the template rewrites history. Within a turn's span, the text is what
-    differs from the same turn with an empty text; a private-use character shows where it begins.
+    Successive prefixes are rendered within stretches of STRETCH turns first, so the work grows with
+    the conversation and not with its square. What the turns gain there, put together, must be the
+    whole rendering; if it isn't, the prefixes of the whole conversation are rendered, which shows
+    whether the template rewrites history (the spans are then null) or only reads earlier turns.
     """
-    before, spans = render([]), []
+    whole, opening = render(turns), len(render([]))
+    for stretch in (STRETCH, len(turns) + 1):
+        at, spans = opening, []
+        for gain, start, end in _gains(turns, render, stretch):
+            if not whole.startswith(gain, at):
+                break
+            spans.append((at + start, at + end))
+            at += len(gain)
+        if at == len(whole) and len(spans) == len(turns):
+            return whole, spans
+    return whole, None
+
+
+def _gains(turns: list[Turn], render: Callable[[list[Turn]], str], stretch: int) -> Iterator[tuple[str, int, int]]:
+    """What each turn adds to the rendering of those before it in its stretch, and its text's place there.
+
+    The text is what differs from the same turn with an empty text. Where that leaves a choice, a
+    private-use character in the text's stead shows its place. Ends early at an output that doesn't
+    start with the one before.
+    """
+    before = ""
     for k, (role, text) in enumerate(turns):
-        after = render(turns[:k + 1])
-        if not after.startswith(before):
-            return render(turns), None
-        empty = render([*turns[:k], (role, "")])
-        start = len(commonprefix([empty, render([*turns[:k], (role, PROBE)])]))
-        spans.append((start, start + len(after) - len(empty)))
-        before = after
-    return before, spans
+        earlier = turns[k - k % stretch:k]
+        if not earlier:
+            before = render([])
+        full, empty = render([*earlier, (role, text)]), render([*earlier, (role, "")])
+        if not full.startswith(before):
+            return
+        size, start = len(full) - len(empty), len(commonprefix([empty, full]))
+        if size and full[start - 1] == full[start - 1 + size]:
+            start = len(commonprefix([empty, render([*earlier, (role, PROBE)])]))
+        yield full[len(before):], start - len(before), start - len(before) + size
+        before = full
 
 
 def format_conversations(rows: DataFrame, render: Callable[[list[Turn]], str] = marked_turns,
