@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Callable
 from unicodedata import is_normalized
 
-WORDS_HELD = 400_000
+WORDS_HELD = 600_000
 # Byte-level vocabularies spell the bytes that have no printable Latin-1 character from U+0100 on.
 UNPRINTABLE = {b: 289 + b - 127 for b in range(127, 161)} | {173: 323}
 _loaded: dict[int, Callable[[str], bytes]] = {}
@@ -48,8 +48,12 @@ def end_of_word_ids(model: str) -> Callable[[str], bytes]:
         tail = word[len(letters):]
         if tail not in tails:
             tails[tail] = whole(tail)
-        spelled = letters.lower().encode().decode("latin-1").translate(UNPRINTABLE)
-        return array("I", [t.id for t in tokenizer_model.tokenize(spelled)]).tobytes() + tails[tail]
+        lower = letters.lower()
+        ids = known.get(lower)
+        if ids is None:
+            spelled = lower if lower.isascii() else lower.encode().decode("latin-1").translate(UNPRINTABLE)
+            ids = known[lower] = array("I", [t.id for t in tokenizer_model.tokenize(spelled)]).tobytes()
+        return ids + tails[tail]
 
     def encode(text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
