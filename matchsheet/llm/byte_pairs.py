@@ -132,8 +132,9 @@ def vocabulary(ranks: bytes) -> Vocabulary:
 def _portions(column: pa.Array, most: int) -> Iterator[tuple[int, list]]:
     """Runs of a column's values of about ``most`` characters or bytes, with each run's start."""
     start, held, size = 0, [], 0
+    empty = b"" if pa.types.is_binary(column.type) else ""
     for i, value in enumerate(column):
-        held.append(value.as_py() or value.type.to_pandas_dtype()())
+        held.append(value.as_py() or empty)
         size += len(held[-1])
         if size >= most:
             yield start, held

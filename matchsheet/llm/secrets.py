@@ -7,6 +7,8 @@ included, is made of DataFrame functions.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,28 +64,31 @@ def labelled_strings(docs: DataFrame, found: DataFrame, rows: int = TRAINING_ROW
     return secrets.limit(rows).union(plain.limit(rows))
 
 
-def train(labelled: DataFrame) -> list[float]:
+def train(labelled: DataFrame, backing: float = 5.0) -> list[float]:
     """Log-likelihood ratio of each pair of ALPHABET's characters (random over ordinary), row by row.
 
-    Counts of pairs in rows of ``value, label``, with one added to each. With no rows all ratios are 0.
+    Each model's chance of a character after another one leans on how common the character is, with
+    the weight of ``backing`` pairs; so a character that ordinary strings never hold still counts.
+    Spark counts the pairs of the rows of ``value, label``; only those counts, one per pair at most,
+    come to the driver. With no rows all ratios are 0.
     """
     place = lambda c: F.instr(F.lit(ALPHABET), c) - 1
     pairs = labelled.where(F.length("value") > 1).select("label", F.explode(
         F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.col("value").substr(i, F.lit(2)))).alias("pair"))
     counts = (pairs.select("label", place(F.substring("pair", 1, 1)).alias("a"), place(F.substring("pair", 2, 1)).alias("b"))
-              .where("a >= 0 and b >= 0").groupBy("a", "b")
-              .agg(F.count(F.when(F.col("label") == 1, 1)).alias("yes"), F.count(F.when(F.col("label") == 0, 1)).alias("no")))
-    total = counts.groupBy("a").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
+              .where("a >= 0 and b >= 0").groupBy("label", "a", "b").count().collect())
     n = len(ALPHABET)
-    ratio = F.log((F.col("yes") + 1) * (F.col("all_no") + n) / ((F.col("no") + 1) * (F.col("all_yes") + n)))
-    rows = counts.join(F.broadcast(total), "a").select("a", "b", ratio.alias("r"),
-                                                       F.log((F.col("all_no") + n) / (F.col("all_yes") + n)).alias("unseen")).collect()
-    table = [0.0] * (n * n)
-    for row in rows:
-        table[row["a"] * n:(row["a"] + 1) * n] = [row["unseen"]] * n
-    for row in rows:
-        table[row["a"] * n + row["b"]] = row["r"]
-    return table
+    chances = []
+    for label in (1, 0):
+        seen, after, first = [0] * (n * n), [0] * n, [0] * n
+        for row in counts:
+            if row["label"] == label:
+                seen[row["a"] * n + row["b"]] = row["count"]
+                first[row["a"]] += row["count"]
+                after[row["b"]] += row["count"]
+        common = [(c + 1) / (sum(after) + n) for c in after]
+        chances.append([(seen[a * n + b] + backing * common[b]) / (first[a] + backing) for a in range(n) for b in range(n)])
+    return [log(yes / no) for yes, no in zip(*chances)]
 
 
 def randomness(value: Column, table: list[float]) -> Column:
