@@ -285,13 +285,16 @@ def team_code(team: str | Column) -> Column:
 
 
 def player_key(country: str | Column, player: str | Column, born: str | Column) -> Column:
-    """``CCC-LASTFIRS-yyyyMMdd``: country prefix, last and first word prefixes, birth date or None."""
+    """``CCC-LASTFIRS-yyyyMMdd``: country prefix, last and first word prefixes, birth date or None.
+
+    A missing country is an empty prefix, so players of a squad without a name stay apart.
+    """
     words = F.split(col_of(player), " ")
     first = F.get(words, 0)
     last = F.when(F.size(words) > 1, F.element_at(words, -1)).otherwise(F.lit(""))
     born_text = F.coalesce(F.date_format(col_of(born), "yyyyMMdd"), F.lit("None"))
     return F.concat(
-        F.upper(F.substring(col_of(country), 1, 3)), F.lit("-"),
+        F.upper(F.substring(F.coalesce(col_of(country), F.lit("")), 1, 3)), F.lit("-"),
         F.upper(F.substring(last, 1, 4)), F.upper(F.substring(first, 1, 4)), F.lit("-"),
         born_text,
     )

@@ -7,8 +7,8 @@ is shuffled, so the HTML never leaves the task that scanned it; callers join the
 extracted rows to page choices afterwards.
 
 The DOM helper below only builds what the extractors need: elements with attributes, children and
-text, with the implied end tags of table rows, cells, paragraphs and list items. Unclosed tags are
-closed at the end of their parent, stray end tags are ignored, and ``<script>``/``<style>`` bodies
+text, with the implied end tags of table rows, cells, paragraphs, list items and headings. Unclosed
+tags are closed at the end of their parent, an end tag closes nothing beyond its table cell, and ``<script>``/``<style>`` bodies
 are text, so a ``</p>`` inside a script cannot break the tree.
 """
 
@@ -36,6 +36,11 @@ IMPLIED_CLOSE = {
     "p": ({"p"}, {"div", "td", "th", "li", "table", "body"}),
 }
 
+HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TABLE_TAGS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
+# What an end tag inside a cell can't reach past.
+CELL_ENDS = {"td", "th", "table"}
+
 
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -99,18 +104,24 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
-    def _close_implied(self, tag: str) -> None:
-        rule = IMPLIED_CLOSE.get(tag)
-        if not rule:
-            return
-        closes, boundaries = rule
+    def _close(self, tags: set[str], boundaries: set[str], outermost: bool) -> None:
+        """Close an open element of ``tags`` and all inside it, looking no further up than a boundary."""
+        found = None
         for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t in boundaries:
-                return
-            if t in closes:
-                del self.stack[i:]
-                return
+            if self.stack[i].tag in boundaries - tags:
+                break
+            if self.stack[i].tag in tags:
+                found = i
+                if not outermost:
+                    break
+        if found is not None:
+            del self.stack[found:]
+
+    def _close_implied(self, tag: str) -> None:
+        if tag in HEADING_TAGS:
+            self._close(HEADING_TAGS, CELL_ENDS, outermost=True)
+        elif tag in IMPLIED_CLOSE:
+            self._close(*IMPLIED_CLOSE[tag], outermost=True)
 
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)
@@ -125,10 +136,12 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent))
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if tag in HEADING_TAGS:
+            self._close(HEADING_TAGS, CELL_ENDS, outermost=False)
+        elif tag in TABLE_TAGS:
+            self._close({tag}, {"table"}, outermost=False)
+        else:
+            self._close({tag}, CELL_ENDS, outermost=False)
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -276,42 +289,46 @@ def page_match_cards(html: str | Element) -> Iterator[dict]:
         }
 
 
-def page_layout_rows(html: str | Element) -> Iterator[dict]:
-    """Rows of plain layout tables (``style="width:100%"``, ``cellspacing="1"``).
+# Where a match row of a layout table holds each text: the cell, by alignment or by place, and the
+# tags that lead to the text inside it.
+LAYOUT_TEXTS = {
+    "home": ({"align": "right"}, None, ("a",)),
+    "score": ({"align": "center"}, None, ("b",)),
+    "away": ({}, 2, ("span", "a")),
+}
 
-    An unstyled row with a cell is a date row. A ``font-size:90%`` row with at least four direct
-    cells is a match row: home link, score in bold, away link inside a span, venue links. Other
-    rows are skipped. ``row_idx`` numbers the kept rows of the page in document order.
-    """
-    root = _tree(html)
-    row_idx = 0
-    for table in root.find_all("table"):
-        style = (table.attrs.get("style") or "").replace(" ", "")
-        if style != "width:100%" or table.attrs.get("cellspacing") != "1":
-            continue
-        for tr in table.find_all("tr"):
-            row_style = tr.attrs.get("style")
-            cells = tr.child_elements("td")
-            if not row_style and tr.find("td") is not None:
-                first = tr.find("td")
-                yield {"row_idx": row_idx, "kind": "date", "date_text": first.text().strip(),
-                       "home": None, "score": None, "away": None, "venue_links": []}
-                row_idx += 1
-            elif (row_style or "").replace(" ", "") == "font-size:90%" and len(cells) >= 4:
-                home_td = next((c for c in tr.find_all("td") if c.attrs.get("align") == "right"), None)
-                home_a = home_td.find("a") if home_td is not None else None
-                score_td = next((c for c in tr.find_all("td") if c.attrs.get("align") == "center"), None)
-                score_b = score_td.find("b") if score_td is not None else None
-                away_span = cells[2].find("span")
-                away_a = away_span.find("a") if away_span is not None else None
-                yield {
-                    "row_idx": row_idx, "kind": "match", "date_text": None,
-                    "home": home_a.text().strip() if home_a is not None else None,
-                    "score": score_b.text().strip() if score_b is not None else None,
-                    "away": away_a.text().strip() if away_a is not None else None,
-                    "venue_links": [a.text().strip() for a in cells[3].find_all("a")],
-                }
-                row_idx += 1
+
+def _layout_text(cells: list[Element], attrs: dict[str, str], place: int | None, path: tuple[str, ...]) -> str | None:
+    """Trimmed text at the end of ``path`` in the first cell with ``attrs`` (or the one at ``place``)."""
+    fitting = [c for c in cells if attrs.items() <= c.attrs.items()] if place is None else cells[place:place + 1]
+    node = next(iter(fitting), None)
+    for tag in path:
+        node = node and node.find(tag)
+    return node.text().strip() if node else None
+
+
+def _css(element: Element) -> str:
+    return "".join(element.attrs.get("style", "").lower().split()).rstrip(";")
+
+
+def _layout_row(row: Element) -> dict | None:
+    """The fields of a date row or match row; null for any other row."""
+    cells, style = row.child_elements("td"), _css(row)
+    fields = {"kind": "date", "date_text": None, "home": None, "score": None, "away": None, "venue_links": []}
+    if cells and not style:
+        return fields | {"date_text": cells[0].text().strip()}
+    if len(cells) < 4 or style != "font-size:90%":
+        return None
+    texts = {name: _layout_text(cells, *spot) for name, spot in LAYOUT_TEXTS.items()}
+    return fields | texts | {"kind": "match", "venue_links": [link.text().strip() for link in cells[3].find_all("a")]}
+
+
+def page_layout_rows(html: str | Element) -> Iterator[dict]:
+    """Date and match rows of the page's full-width layout tables, numbered in document order."""
+    tables = (t for t in _tree(html).find_all("table") if _css(t) == "width:100%" and t.attrs.get("cellspacing") == "1")
+    kept = filter(None, (_layout_row(row) for table in tables for row in table.find_all("tr")))
+    for number, fields in enumerate(kept):
+        yield {"row_idx": number, **fields}
 
 
 def page_profile(html: str) -> dict:
@@ -517,10 +534,6 @@ PAGE_PARTS = T.StructType([
 ])
 
 
-# The row kinds of one parse pass and the text a page must contain to hold any row of that kind
-# (headings have no such text: every page is parsed for them).
-PART_MARKERS = {"squad": "plainrowheaders", "table": "wikitable", "card": "footballbox", "layout": "cellspacing",
-                "heading": None}
 # The kinds the whole pipeline from pages reads.
 ALL_PARTS = ("squad", "table", "card", "layout")
 
@@ -532,11 +545,9 @@ def page_parts(html: str, parts: tuple[str, ...] = ALL_PARTS) -> Iterator[dict]:
 
     Each row carries ``part`` and the fields of the matching single-purpose extractor; the ordinals
     are the same as theirs. A first row with part ``page`` and no fields records that the page was
-    read. A page without the marker text of any requested kind is not parsed at all.
+    read.
     """
     yield {"part": "page"}
-    if not any(PART_MARKERS[p] is None or PART_MARKERS[p] in html for p in parts):
-        return
     root = parse_html(html)
     if "squad" in parts:
         for row in page_squad_tables(root):

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchsheet.operators.lookup import small_side
 from matchsheet.session import reliable_checkpoint
 
 
@@ -53,16 +52,14 @@ def run_bounds(runs: DataFrame, group_cols: Sequence[str], seq_col: str = "seq",
 
 
 def label_by_runs(rows: DataFrame, bounds: DataFrame, on: Sequence[str], position_col: str,
-                  name: str, default: Column | None = None, bound_by: DataFrame | None = None) -> DataFrame:
+                  name: str, default: Column | None = None) -> DataFrame:
     """Label each row with the run covering its position; rows past every run get ``default``.
 
-    ``bounds`` comes from :func:`run_bounds` and is a small configuration table, so it is
-    broadcast after a size check (of ``bound_by``, the run table it was derived from, when
-    given); the join is an equi-join on ``on`` with a range condition.
+    ``bounds`` comes from :func:`run_bounds` and is a small configuration table, so Spark
+    broadcasts it by its measured size; the join is an equi-join on ``on`` with a range condition.
     """
     b = bounds.select(*[F.col(c).alias(f"_b_{c}") for c in on], F.col("label").alias("_b_label"),
                       F.col("lo").alias("_b_lo"), F.col("hi").alias("_b_hi"))
-    b = small_side(b, bound_by=bound_by)
     pos = F.col(position_col)
     cond = [rows[c].eqNullSafe(F.col(f"_b_{c}")) for c in on]
     cond.append(pos >= F.col("_b_lo"))

@@ -19,7 +19,7 @@ from matchsheet.functions import text as tx
 from matchsheet.operators import html as H
 from matchsheet.operators.sequence import fill_down, position_within
 from matchsheet.plans.matches import STAGING_COLUMNS, cleaned_cards, with_stage_labels
-from matchsheet.plans.pages import chosen_pages, good_fetch, heading_tag, read_pages_once, spread_pages
+from matchsheet.plans.pages import chosen_pages, heading_tag, read_pages_once
 from matchsheet.plans.squads import clean_squad_rows, cleaned_squads, squad_rows
 from matchsheet.plans.standings import cleaned_standings
 from matchsheet.plans.star import build_star, star_integrity, table_summary, with_standings
@@ -28,12 +28,6 @@ from matchsheet.sources.tables import Corpus
 CONTEXT = ["page_id", "edition_id", "year", "format", "competition", "label"]
 
 
-def _pages_containing(corpus: Corpus, marker: str) -> DataFrame:
-    """Good stored pages whose html contains ``marker`` (a cheap JVM-side pre-filter)."""
-    store = corpus.page_store
-    return spread_pages(store.where(good_fetch() & F.col("html").contains(marker)).select("page_id", "html"))
-
-
 def _chosen(corpus: Corpus, kind: str, chosen: DataFrame | None) -> DataFrame:
     """Chosen pages of one kind: from ``chosen`` (all kinds, computed once) when given."""
     if chosen is None:
@@ -54,8 +48,7 @@ def squad_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
     ``extract_page_parts``) and ``chosen`` (all chosen pages) replace the page scans when given.
     """
     chosen = _chosen(corpus, "squads", chosen).select(*CONTEXT)
-    rows = (H.extract_squad_tables(_pages_containing(corpus, "plainrowheaders")) if parts is None
-            else H.part_rows(parts, "squad", H.SQUAD_ROWS))
+    rows = H.part_rows(parts, "squad", H.SQUAD_ROWS)
     rows = rows.join(chosen.select("page_id", "year"), "page_id")
     heading = F.when(heading_tag(F.col("year")) == "h2", F.col("heading_h2")).otherwise(F.col("heading_h3"))
     keys = F.transform(F.col("headers"), _header_key)
@@ -76,8 +69,7 @@ def standing_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
                               chosen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Body rows of ``wikitable`` tables on the chosen results pages, and their context."""
     chosen = _chosen(corpus, "results", chosen).select(*CONTEXT)
-    rows = (H.extract_tables(_pages_containing(corpus, "wikitable"), ["wikitable"]) if parts is None
-            else H.part_rows(parts, "table", H.TABLE_ROWS))
+    rows = H.part_rows(parts, "table", H.TABLE_ROWS)
     return rows.join(chosen.select("page_id"), "page_id", "left_semi"), chosen
 
 
@@ -85,8 +77,7 @@ def layout_rows_from_pages(corpus: Corpus, parts: DataFrame | None = None,
                            chosen: DataFrame | None = None) -> DataFrame:
     """Match rows of the layout tables on chosen results pages, each with the date above it."""
     chosen = _chosen(corpus, "results", chosen).where(F.col("year").isin(*presets.LAYOUT_TABLE_YEARS))
-    rows = (H.extract_layout_rows(_pages_containing(corpus, "cellspacing")) if parts is None
-            else H.part_rows(parts, "layout", H.LAYOUT_ROWS))
+    rows = H.part_rows(parts, "layout", H.LAYOUT_ROWS)
     rows = rows.join(chosen.select(*CONTEXT), "page_id")
     rows = fill_down(rows, F.col("date_text"), ["page_id"], ["row_idx"], "match_date_text")
     return rows.where(F.col("kind") == "match")
@@ -100,8 +91,7 @@ def card_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
     attendance, referee or goals; box ``card_idx`` values follow the layout rows of their page.
     """
     results = _chosen(corpus, "results", chosen).select(*CONTEXT)
-    cards = (H.extract_match_cards(_pages_containing(corpus, "footballbox")) if parts is None
-             else H.part_rows(parts, "card", H.CARDS))
+    cards = H.part_rows(parts, "card", H.CARDS)
     cards = cards.join(results.select("page_id"), "page_id", "left_semi")
     layout = layout_rows_from_pages(corpus, parts, chosen)
     layout = position_within(layout, ["page_id"], ["row_idx"], "card_idx")

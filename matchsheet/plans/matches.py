@@ -26,8 +26,8 @@ def with_stage_labels(rows: DataFrame, format_runs: DataFrame, order_cols: list[
     stages = run_bounds(format_runs.where(F.col("kind") == "match_stage"), ["format"])
     groups = run_bounds(format_runs.where(F.col("kind") == "match_group"), ["format"])
     out = position_within(rows, ["page_id"], order_cols, "ordinal")
-    out = label_by_runs(out, stages, ["format"], "ordinal", "stage", default=F.lit("Final"), bound_by=format_runs)
-    return label_by_runs(out, groups, ["format"], "ordinal", "group_label", bound_by=format_runs)
+    out = label_by_runs(out, stages, ["format"], "ordinal", "stage", default=F.lit("Final"))
+    return label_by_runs(out, groups, ["format"], "ordinal", "group_label")
 
 
 def winner_of(home: Column, away: Column, hs: Column, as_: Column, hp: Column, ap: Column,
@@ -80,8 +80,8 @@ def cleaned_cards(corpus: Corpus, cards: DataFrame | None = None, pages: DataFra
 
 
 def scored_cards(corpus: Corpus) -> DataFrame:
-    """Cleaned cards with both goals known (walkovers and unreadable scores excluded)."""
-    return cleaned_cards(corpus).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    """Cards with both goals known and their score fields; stages and groups aren't labelled."""
+    return score_fields(card_rows(corpus)).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
 
 
 # ---------------------------------------------------------------------------

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from matchsheet import presets
 from matchsheet.functions import text as tx
 from matchsheet.operators import html as H
-from matchsheet.operators.lookup import small_side
 from matchsheet.session import checkpoint_dir, materialize
 from matchsheet.sources.tables import Corpus
 
@@ -81,7 +80,7 @@ def page_manifest(spark: SparkSession, root: str) -> DataFrame:
     # checked on the editions table) are broadcast into an inner join with the page store, and the
     # editions whose page is missing are added back with null text. A left join would have to
     # broadcast or shuffle the html side instead.
-    chosen = small_side(meta.where(F.col("found")), bound_by=edition_pages(corpus.editions))
+    chosen = meta.where(F.col("found"))
     found = corpus.page_store.select("page_id", "html").join(chosen, "page_id").select(*cols)
     missing = meta.where(~F.col("found")).withColumn("html", F.lit(None).cast("string")).select(*cols)
     return found.unionByName(missing)
@@ -252,15 +251,12 @@ def page_fetch_upsert(spark: SparkSession, root: str, work_dir: str | None = Non
 # ---------------------------------------------------------------------------
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages over the cluster before parsing when the scan yields too few partitions.
+    """Pages as they are scanned, or dealt to as many tasks as ``spark.matchsheet.parsePartitions`` says.
 
-    A corpus stored as a few large files would otherwise parse in a handful of tasks; a corpus
-    already split into many files keeps its scan partitions and is not shuffled.
+    Set it for a corpus stored as a few large files, which would otherwise parse in a few tasks.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
+    tasks = pages.sparkSession.conf.get("spark.matchsheet.parsePartitions", None)
+    return pages.repartition(int(tasks)) if tasks else pages
 
 
 def read_pages_once(corpus: Corpus, parts: tuple[str, ...] = H.ALL_PARTS) -> tuple[DataFrame, DataFrame]:
@@ -312,5 +308,4 @@ def extract_html_tables(spark: SparkSession, root: str, classes: tuple[str, ...]
 def extract_match_cards(spark: SparkSession, root: str) -> DataFrame:
     """Every match box of each stored page as one row of raw field texts, in document order."""
     store = Corpus(spark, root).page_store
-    pages = store.select("page_id", "html").where(F.col("html").contains("footballbox"))
-    return H.extract_match_cards(spread_pages(pages))
+    return H.extract_match_cards(spread_pages(store.select("page_id", "html")))

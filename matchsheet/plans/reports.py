@@ -34,8 +34,8 @@ def match_sides(cards: DataFrame, *keep: str) -> DataFrame:
 
 
 def team_edition_records(spark: SparkSession, root: str) -> DataFrame:
-    """Each team's matches, wins, draws, losses and goals in every edition."""
-    sides = match_sides(scored_cards(Corpus(spark, root)), "edition_id")
+    """Each team's matches, wins, draws, losses and goals in every edition; walkovers don't count."""
+    sides = match_sides(scored_cards(Corpus(spark, root)).where(~F.col("walkover")), "edition_id")
     return (sides.groupBy("edition_id", "team")
             .agg(F.count(F.lit(1)).alias("played"),
                  F.count_if("won").alias("won"),
@@ -72,7 +72,8 @@ def standings_match_reconcile(spark: SparkSession, root: str) -> DataFrame:
     corpus = Corpus(spark, root)
     table = (labelled_standings(corpus).where(F.col("group_label").isNotNull())
              .select("edition_id", "group_label", "team", "w", "d", "l", "gf", "ga"))
-    cards = scored_cards(corpus).where(F.col("group_label").isNotNull())
+    cards = cleaned_cards(corpus).where(
+        F.col("group_label").isNotNull() & F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     sides = match_sides(cards, "edition_id", "group_label")
     tallies = (sides.groupBy("edition_id", "group_label", "team")
                .agg(F.count_if("won").alias("w_cards"), F.count_if("drawn").alias("d_cards"),

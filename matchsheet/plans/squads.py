@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from matchsheet import presets
 from matchsheet.functions import text as tx
 from matchsheet.functions.accents import strip_accents
-from matchsheet.operators.lookup import small_side
 from matchsheet.operators.sequence import rows_with_repeated_keys
 from matchsheet.plans.pages import current_pages
 from matchsheet.sources.tables import Corpus
@@ -42,7 +41,7 @@ def alias_table(aliases: DataFrame) -> DataFrame:
 def with_clean_player(rows: DataFrame, aliases: DataFrame, raw: str = "player", out: str = "player") -> DataFrame:
     """Add the cleaned player name, replacing alias spellings by the preferred one."""
     named = rows.withColumn("_player_clean", clean_name(F.col(raw)))
-    lookup = small_side(alias_table(aliases), bound_by=aliases)
+    lookup = alias_table(aliases)
     joined = named.join(lookup, named["_player_clean"] == lookup["alias_clean"], "left")
     return (joined.withColumn(out, F.coalesce(F.col("preferred_clean"), F.col("_player_clean")))
             .drop("_player_clean", "alias_clean", "preferred_clean"))

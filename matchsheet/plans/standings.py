@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchsheet import presets
 from matchsheet.functions import text as tx
-from matchsheet.operators.lookup import small_side
 from matchsheet.operators.sequence import fill_down, label_by_runs, position_within, run_bounds
 from matchsheet.plans.pages import current_pages
 from matchsheet.sources.tables import Corpus
@@ -73,7 +72,7 @@ def with_group_labels(rows: DataFrame, format_runs: DataFrame) -> DataFrame:
     """
     bounds = run_bounds(format_runs.where(F.col("kind") == "standing_group"), ["format"])
     labelled = position_within(rows, ["page_id"], ["table_idx", "row_idx"], "position")
-    labelled = label_by_runs(labelled, bounds, ["format"], "position", "group_label", bound_by=format_runs)
+    labelled = label_by_runs(labelled, bounds, ["format"], "position", "group_label")
     no_standings = F.col("year").isin(*presets.NO_STANDINGS_YEARS)
     return labelled.withColumn("group_label", F.when(~no_standings, F.col("group_label")))
 
@@ -119,7 +118,7 @@ def cleaned_standings(corpus: Corpus, cells: DataFrame | None = None,
         tx.trimmed_int(F.replace(pts_raw, F.lit("[a]"), F.lit(""))).alias("pts"),
         result.alias("result"),
     )
-    phrases = small_side(corpus.result_phrases.select(F.col("phrase").alias("_phrase"), F.col("category")))
+    phrases = corpus.result_phrases.select(F.col("phrase").alias("_phrase"), F.col("category"))
     return (out.join(phrases, out["result"] == phrases["_phrase"], "left").drop("_phrase"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from matchsheet import presets
 from matchsheet.functions import text as tx
-from matchsheet.operators.lookup import small_side
 from matchsheet.operators.quality import (
     foreign_key_violations as fk_report,
     length_violations as length_report,
@@ -97,7 +96,7 @@ def build_team_dim(standings: DataFrame, team_codes: DataFrame) -> DataFrame:
     teams = standings.where(F.col("team").isNotNull()).select("team").distinct()
     draw = standings.sparkSession.createDataFrame([(presets.DRAW_TEAM,)], "team string")
     teams = teams.unionByName(draw).distinct()
-    codes = small_side(team_codes.select(F.col("team").alias("_code_team"), F.col("code")))
+    codes = team_codes.select(F.col("team").alias("_code_team"), F.col("code"))
     out = teams.join(codes, teams["team"] == codes["_code_team"], "left")
     team_id = F.when(F.col("team") == presets.DRAW_TEAM, F.lit(presets.DRAW_CODE)).otherwise(
         F.coalesce(F.col("code"), tx.team_code(F.col("team"))))

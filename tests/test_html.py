@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from matchsheet.operators import html as H
 
 # Invented team, player and venue names, made up for the test.
@@ -140,3 +142,37 @@ def test_single_pass_extractor_as_a_spark_job(spark):
     assert counts == {"page": 1, "squad": 3, "table": 4, "card": 2}
     cards = H.part_rows(parts, "card", H.CARDS)
     assert cards.columns == H.CARDS.fieldNames() and cards.count() == 2
+
+
+def _cells(html: str) -> list[list[str]]:
+    return [[c.strip() for c in row["cells"]] for row in H.page_tables(html, ["wikitable"])]
+
+
+@pytest.mark.parametrize("body", [
+    "<tr><td>1</td><td>GK</td><th>Ann</th></tr><tr><td>2</td><td>DF</td><th>Bo</th></tr>",
+    "<tr><td>1<td>GK<th>Ann<tr><td>2<td>DF<th>Bo",
+    "<tr><td><p>1<td><div>GK<th><span>Ann<tr><td>2<td>DF<th>Bo",
+    "<tr><td>1</div></td><td>GK</p></td><th>Ann</li></th></tr><tr><td>2</span></td><td>DF</td><th>Bo</th></tr>",
+])
+def test_omitted_and_stray_end_tags_keep_every_row(body):
+    # Made-up markup: each form must give the rows of the clean one.
+    assert _cells(f'<div><table class="wikitable">{body}</table></div>') == [["1", "GK", "Ann"], ["2", "DF", "Bo"]]
+
+
+def test_an_unclosed_heading_ends_at_the_next_one():
+    # Made-up headings, the first without its end tag and the last with another level's.
+    found = list(H.page_headings("<h3>Arland<h3>Borvia</h2><p>text</p><h3>Corvia</h3>"))
+    assert [h["text"] for h in found] == ["Arland", "Borvia", "Corvia"]
+
+
+def test_layout_rows_of_upper_case_markup():
+    # A made-up results page: a date row, a match row and a row that is neither.
+    html = ('<TABLE STYLE="width: 100%" CELLSPACING="1"><TR><TD> 8 June 1990 </TD></TR>'
+            '<TR STYLE="font-size:90%"><TD ALIGN="right"><A>Arland</A></TD><TD ALIGN="center"><B>1-0</B></TD>'
+            '<TD><SPAN><A>Borvia</A></SPAN></TD><TD><A>Park</A>, <A>Town</A></TD></TR>'
+            '<TR STYLE="font-size:90%"><TD>note</TD></TR></TABLE>')
+    assert list(H.page_layout_rows(html)) == [
+        {"row_idx": 0, "kind": "date", "date_text": "8 June 1990", "home": None, "score": None, "away": None,
+         "venue_links": []},
+        {"row_idx": 1, "kind": "match", "date_text": None, "home": "Arland", "score": "1-0", "away": "Borvia",
+         "venue_links": ["Park", "Town"]}]
