@@ -22,7 +22,10 @@ from matchsheet.plans.matches import STAGING_COLUMNS, cleaned_cards, with_stage_
 from matchsheet.plans.pages import chosen_pages, heading_tag, read_pages_once
 from matchsheet.plans.squads import clean_squad_rows, cleaned_squads, squad_rows
 from matchsheet.plans.standings import cleaned_standings
-from matchsheet.plans.star import build_star, star_integrity, table_summary, with_standings
+from matchsheet.plans.star import (
+    build_match_fact, build_player_dim, build_roster_fact, build_star, build_team_dim, build_tournament_dim,
+    match_fact, roster_fact, star_integrity, table_summary, with_standings)
+from matchsheet.session import materialize
 from matchsheet.sources.tables import Corpus
 
 CONTEXT = ["page_id", "edition_id", "year", "format", "competition", "label"]
@@ -148,7 +151,50 @@ def layout_table_matches(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.col("venue_links"), ", ").alias("venue"), "stage", "group_label")
 
 
-def star_from_pages(corpus: Corpus) -> dict[str, DataFrame]:
+def match_fact_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Match fact with dense ids and keys, from the chosen results pages alone."""
+    corpus = Corpus(spark, root)
+    parts, chosen = read_pages_once(corpus, ("table", "card", "layout"))
+    standings = cleaned_standings(corpus, *standing_cells_from_pages(corpus, parts, chosen))
+    teams = materialize(build_team_dim(standings, corpus.team_codes), "team_dim")
+    cards = cleaned_cards(corpus, *card_cells_from_pages(corpus, parts, chosen))
+    return build_match_fact(cards, build_tournament_dim(corpus.editions), teams)
+
+
+def roster_fact_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Roster fact with team, keys and cleaned squad fields, from the chosen pages alone."""
+    corpus = Corpus(spark, root)
+    parts, chosen = read_pages_once(corpus, ("squad", "table"))
+    standings = cleaned_standings(corpus, *standing_cells_from_pages(corpus, parts, chosen))
+    squads = materialize(cleaned_squads(corpus, *squad_cells_from_pages(corpus, parts, chosen)), "roster-staging")
+    return build_roster_fact(squads, build_player_dim(squads), build_tournament_dim(corpus.editions),
+                             build_team_dim(standings, corpus.team_codes))
+
+
+def count_differences(cells: DataFrame, pages: DataFrame, fact: str) -> DataFrame:
+    """Per edition, the rows of two versions of a fact and those without an equal partner.
+
+    Equal rows are counted on each side, so a row that one side repeats more often leaves copies over.
+    """
+    sides = (cells.withColumns({"_c": F.lit(1), "_p": F.lit(0)})
+             .unionByName(pages.withColumns({"_c": F.lit(0), "_p": F.lit(1)})))
+    rows = sides.groupBy(*cells.columns).agg(F.sum("_c").alias("_c"), F.sum("_p").alias("_p"))
+    over = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    counts = rows.groupBy("edition_id").agg(F.sum("_c").alias("n_cells"), F.sum("_p").alias("n_pages"),
+                                            over("_c", "_p").alias("only_cells"), over("_p", "_c").alias("only_pages"))
+    status = F.when((F.col("only_cells") == 0) & (F.col("only_pages") == 0), "ok").otherwise("mismatch")
+    return counts.select(F.lit(fact).alias("fact"), "*", status.alias("status"))
+
+
+def fact_path_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Edition by edition, how the facts from extracted cells differ from those from stored pages."""
+    matches = count_differences(match_fact(spark, root).drop("match_id"),
+                                match_fact_from_pages(spark, root).drop("match_id"), "match")
+    rosters = count_differences(roster_fact(spark, root), roster_fact_from_pages(spark, root), "roster")
+    return matches.unionByName(rosters)
+
+
+def star_from_pages(corpus: Corpus, all_teams: bool = False) -> dict[str, DataFrame]:
     """The six star tables built from the stored pages alone.
 
     The html column is read once: the parse pass reads every good fetch a single time and
@@ -161,7 +207,7 @@ def star_from_pages(corpus: Corpus) -> dict[str, DataFrame]:
     return build_star(corpus,
                       squads=cleaned_squads(corpus, sq_cells, sq_pages),
                       standings=cleaned_standings(corpus, st_cells, st_pages),
-                      cards=cleaned_cards(corpus, mc_cells, mc_pages))
+                      cards=cleaned_cards(corpus, mc_cells, mc_pages), all_teams=all_teams)
 
 
 def star_schema_from_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -204,3 +204,28 @@ def approx_distinct_players(spark: SparkSession, root: str, rsd: float = 0.01) -
     key = F.xxhash64(F.col("player"), F.coalesce(F.date_format("birth_date", "yyyy-MM-dd"), F.lit("\u0000")))
     return (rows.groupBy("competition")
             .agg(F.approx_count_distinct(key, rsd).cast("long").alias("n_players_approx")))
+
+
+def alias_candidates(squads: DataFrame) -> DataFrame:
+    """Pairs of names with one birth date, one country and the same first or last word.
+
+    Names meet by that word, so only rows that may form a pair are joined.
+    """
+    names = (squads.where("player <> '' and country <> '' and birth_date is not null")
+             .groupBy("country", "birth_date", F.col("player").alias("name"))
+             .agg(F.collect_set("edition_id").alias("editions")))
+    words = F.filter(F.split(F.lower("name"), r"(?U)\s+"), lambda w: w != "")
+    ends = F.array(F.struct(F.lit("first").alias("end"), F.get(words, F.lit(0)).alias("word")),
+                   F.struct(F.lit("last").alias("end"), F.try_element_at(words, F.lit(-1)).alias("word")))
+    keyed = names.select("*", F.inline(ends))
+    other = keyed.select("country", "birth_date", "end", "word", F.col("name").alias("name_b"), F.col("editions").alias("_b"))
+    pairs = keyed.join(other, ["country", "birth_date", "end", "word"]).where("name < name_b")
+    return pairs.select("country", "birth_date", F.col("name").alias("name_a"), "name_b",
+                        F.size("editions").cast("long").alias("editions_a"), F.size("_b").cast("long").alias("editions_b"),
+                        F.arrays_overlap("editions", "_b").alias("same_edition")).dropDuplicates(
+                            ["country", "birth_date", "name_a", "name_b"])
+
+
+def player_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Names that probably mean one person spelled two ways, for review as new aliases."""
+    return alias_candidates(cleaned_squads(Corpus(spark, root)))

@@ -91,9 +91,14 @@ def build_tournament_dim(editions: DataFrame) -> DataFrame:
     )
 
 
-def build_team_dim(standings: DataFrame, team_codes: DataFrame) -> DataFrame:
-    """Distinct standings team names with their codes, plus the member for drawn matches."""
+def build_team_dim(standings: DataFrame, team_codes: DataFrame, more: DataFrame | None = None) -> DataFrame:
+    """Distinct standings team names with their codes, plus the member for drawn matches.
+
+    ``more`` adds the names of its column ``team``: those of teams that no standings row may hold.
+    """
     teams = standings.where(F.col("team").isNotNull()).select("team").distinct()
+    if more is not None:
+        teams = teams.unionByName(more.where("team <> ''").select("team").distinct())
     draw = standings.sparkSession.createDataFrame([(presets.DRAW_TEAM,)], "team string")
     teams = teams.unionByName(draw).distinct()
     codes = team_codes.select(F.col("team").alias("_code_team"), F.col("code"))
@@ -145,11 +150,12 @@ def build_match_fact(cards: DataFrame, tournament_dim: DataFrame, team_dim: Data
     ided = dense_ids(base, ["year", "edition_id", "ordinal"], "match_id")
     tourn = _lookup(tournament_dim, "edition_id", "tournament_id", "_e", "tournament_id")
     out = ided.join(tourn, ided["edition_id"] == tourn["_e"], "left").drop("_e")
-    for role in ("home", "away", "winner"):
+    for role in ("home", "away"):
         teams = _lookup(team_dim, "team", "team_id", f"_{role}_t", f"{role}_tid")
         out = out.join(teams, out[role] == teams[f"_{role}_t"], "left").drop(f"_{role}_t")
     drawn = (F.col("winner") == "Draw") & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-    winner_id = F.when(drawn, F.lit(presets.DRAW_CODE)).otherwise(F.col("winner_tid"))
+    winner_id = (F.when(drawn, F.lit(presets.DRAW_CODE)).when(F.col("winner") == F.col("home"), F.col("home_tid"))
+                 .when(F.col("winner") == F.col("away"), F.col("away_tid")))
     return out.select(
         "match_id", "edition_id", "tournament_id", "stage", "group_label", "home", "away",
         F.col("home_tid").alias("home_team_id"), F.col("away_tid").alias("away_team_id"),
@@ -173,19 +179,24 @@ def build_group_fact(standings: DataFrame, tournament_dim: DataFrame, team_dim:
 
 
 def build_star(corpus: Corpus, squads: DataFrame | None = None, standings: DataFrame | None = None,
-               cards: DataFrame | None = None) -> dict[str, DataFrame]:
+               cards: DataFrame | None = None, all_teams: bool = False) -> dict[str, DataFrame]:
     """All six star tables, built once and in dependency order.
 
     The three cleaned staging tables (computed from the corpus by default) are written once to the
     shared checkpoint folder, because each feeds a dimension and a fact; each dimension is written
     before the facts that join it, and each fact is written too, so integrity reports and sinks
-    that read a table several times read files instead of rebuilding the whole plan per use.
+    that read a table several times read files instead of rebuilding the whole plan per use. With
+    ``all_teams`` the team dimension also gets squad countries and match sides without a standings row.
     """
     squads = materialize(cleaned_squads(corpus) if squads is None else squads, "roster-staging")
     standings = materialize(cleaned_standings(corpus) if standings is None else standings, "standings-staging")
     cards = materialize(cleaned_cards(corpus) if cards is None else cards, "match-staging")
     tournament = materialize(build_tournament_dim(corpus.editions), "tournament_dim")
-    team = materialize(build_team_dim(standings, corpus.team_codes), "team_dim")
+    more = None
+    if all_teams:
+        more = (squads.select(F.col("country").alias("team")).union(cards.select("home_team"))
+                .union(cards.select("away_team")))
+    team = materialize(build_team_dim(standings, corpus.team_codes, more), "team_dim")
     player = materialize(build_player_dim(squads), "player_dim")
     return {
         "tournament_dim": tournament,
@@ -264,9 +275,8 @@ def roster_fact(spark: SparkSession, root: str) -> DataFrame:
 def match_fact(spark: SparkSession, root: str) -> DataFrame:
     """Match fact with dense ids and tournament and team keys for home, away and winner."""
     corpus = Corpus(spark, root)
-    standings = cleaned_standings(corpus)
-    return build_match_fact(cleaned_cards(corpus), build_tournament_dim(corpus.editions),
-                            build_team_dim(standings, corpus.team_codes))
+    teams = materialize(build_team_dim(cleaned_standings(corpus), corpus.team_codes), "team_dim")
+    return build_match_fact(cleaned_cards(corpus), build_tournament_dim(corpus.editions), teams)
 
 
 def group_fact(spark: SparkSession, root: str) -> DataFrame:

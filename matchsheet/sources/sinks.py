@@ -1,17 +1,24 @@
 """Publishing the star tables: CSV folders, a Spark catalog database, a JDBC database.
 
 Executors write their partitions in parallel in every sink. Callers should run the integrity
-reports first and publish only clean tables; ``publish_catalog`` refuses to drop an existing
-database unless ``replace=True``.
+reports first and publish only clean tables; ``publish_catalog`` refuses to replace the tables of
+an existing database unless ``replace=True``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BOM = "﻿"
 
+# An unquoted empty field is a null and a quoted one an empty text. The reader is told to read the
+# former as a mark that no text holds.
+CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = CSV | {"multiLine": True, "enforceSchema": True, "nullValue": "\x00null\x00", "emptyValue": ""}
+
 # Parents before the tables that reference them.
 LOAD_ORDER = ("tournament_dim", "team_dim", "player_dim", "roster_fact", "match_fact", "group_fact")
 
@@ -20,7 +27,8 @@ def write_csv_tables(tables: dict[str, DataFrame], root: str, bom: bool = True)
     """Overwrite one CSV folder per table under ``root``: header row, UTF-8, optional byte-order mark.
 
     The mark is written by prefixing the first header name with U+FEFF, which puts it at the very
-    start of every part file; Spark's CSV reader drops it again on the way back in.
+    start of every part file; Spark's CSV reader drops it again on the way back in. Outer spaces,
+    quotes, line breaks, nulls and empty texts all survive the way through a file.
     """
     paths = {}
     for name, df in tables.items():
@@ -29,16 +37,15 @@ def write_csv_tables(tables: dict[str, DataFrame], root: str, bom: bool = True)
             first = df.columns[0]
             out = df.withColumnRenamed(first, BOM + first)
         path = f"{root.rstrip('/')}/{name}"
-        out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        out.write.mode("overwrite").options(**CSV).csv(path)
         paths[name] = path
     return paths
 
 
-def read_csv_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+def read_csv_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType | str]) -> dict[str, DataFrame]:
     """Read CSV folders written by :func:`write_csv_tables` back with declared schemas."""
     return {
-        name: spark.read.schema(schema).option("header", True).option("escape", '"')
-        .option("enforceSchema", True).csv(f"{root.rstrip('/')}/{name}")
+        name: spark.read.schema(schema).options(**CSV_READ).csv(f"{root.rstrip('/')}/{name}")
         for name, schema in schemas.items()
     }
 
@@ -49,27 +56,26 @@ def _ddl(schema: T.StructType) -> str:
 
 def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database: str,
                     location: str | None = None, replace: bool = False) -> list[str]:
-    """Fully refresh a catalog database with one typed Parquet table per star table.
+    """Fully refresh the star tables of a catalog database, each typed and stored as Parquet.
 
-    With ``replace=True`` an existing database is dropped first; otherwise an existing database is
-    an error, so nothing is replaced by accident. Tables are created with the declared column types
-    of the DataFrames and filled with ``insertInto`` in load order.
+    Every table is first written to a new folder below ``location`` (by default the warehouse), and
+    only when all are written do the catalog's tables change over to it; so a failed write leaves the
+    earlier tables whole. Their files stay where they are, for readers that still use them. Without
+    ``replace=True`` an existing database is an error, so nothing is replaced by accident.
     """
-    exists = spark.catalog.databaseExists(database)
-    if exists and not replace:
+    if spark.catalog.databaseExists(database) and not replace:
         raise ValueError(f"database {database} exists; pass replace=True to rebuild it")
-    if exists:
-        spark.sql(f"DROP DATABASE `{database}` CASCADE")
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE `{database}`{where}")
-    names = []
-    for name in [n for n in LOAD_ORDER if n in tables] + [n for n in tables if n not in LOAD_ORDER]:
-        df = tables[name]
+    base = (location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}").rstrip("/")
+    version = f"{base}/version-{uuid.uuid4().hex}"
+    order = [n for n in LOAD_ORDER if n in tables] + [n for n in tables if n not in LOAD_ORDER]
+    for name in order:
+        tables[name].write.parquet(f"{version}/{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in order:
         full = f"`{database}`.`{name}`"
-        spark.sql(f"CREATE TABLE {full} ({_ddl(df.schema)}) USING parquet")
-        df.write.insertInto(f"{database}.{name}", overwrite=True)
-        names.append(f"{database}.{name}")
-    return names
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.sql(f"CREATE TABLE {full} ({_ddl(tables[name].schema)}) USING parquet LOCATION '{version}/{name}'")
+    return [f"{database}.{name}" for name in order]
 
 
 def load_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str],

@@ -103,6 +103,22 @@ SCHEMAS: dict[str, T.StructType] = {
     "format_runs": FORMAT_RUNS,
 }
 
+# The published star tables, as Spark reads them.
+STAR_SCHEMAS: dict[str, str] = {
+    "tournament_dim": "edition_id long, tournament_id string, year int, host string",
+    "team_dim": "team string, team_id string, junk boolean",
+    "player_dim": "player_id string, player string, country string, birth_date date",
+    "roster_fact": "player_id string, edition_id long, tournament_id string, team_id string, player string, "
+                   "country string, shirt_no string, position string, captain boolean, club string, caps int, "
+                   "birth_date date, age int, goals int",
+    "match_fact": "match_id long, edition_id long, tournament_id string, stage string, group_label string, "
+                  "home string, away string, home_team_id string, away_team_id string, home_score int, "
+                  "away_score int, winner string, winner_id string, match_date date",
+    "group_fact": "group_id long, edition_id long, tournament_id string, team_id string, team string, "
+                  "group_label string, gs_round string, pos int, pld int, w int, d int, l int, gf int, ga int, "
+                  "gd int, pts int, category string",
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from matchsheet.plans.pages import FETCH_COLUMNS, latest_per_url
 from matchsheet.session import checkpoint_dir
-from matchsheet.sources.tables import PAGE_STORE
+from matchsheet.sources.tables import PAGE_STORE, table_path
 
 
 def start_latest_fetch_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
@@ -26,7 +26,8 @@ def start_latest_fetch_stream(spark: SparkSession, source_dir: str, table_path:
     """Start the stream that folds new fetch files into the table at ``table_path``.
 
     Returns the running ``StreamingQuery``. With ``available_now`` the query processes what is in
-    ``source_dir`` and stops; otherwise it keeps watching the folder.
+    ``source_dir`` (a folder, or a glob pattern of files and folders) and stops; otherwise it keeps
+    watching there.
     """
     reader = spark.readStream.schema(PAGE_STORE).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -61,7 +62,8 @@ def page_fetch_stream_latest(spark: SparkSession, root: str, work_dir: str | Non
     session's checkpoint folder); rerunning with the same ``work_dir`` resumes from the checkpoint.
     """
     work = work_dir or f"{checkpoint_dir(spark).rstrip('/')}/page-stream-{uuid.uuid4().hex}"
-    query = start_latest_fetch_stream(spark, root, f"{work}/table", f"{work}/checkpoint",
-                                      file_glob="page_store.parquet")
+    # As a glob pattern, the path may be one file or a folder of part files.
+    source = table_path(root, "page_store")
+    query = start_latest_fetch_stream(spark, f"{source[:-1]}[{source[-1]}]", f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return read_latest_fetches(spark, f"{work}/table")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from matchsheet.plans.pages import FETCH_COLUMNS, latest_per_url
 from matchsheet.sources.tables import PAGE_STORE
-from matchsheet.streaming.page_fetch import read_latest_fetches, start_latest_fetch_stream
+from matchsheet.streaming.page_fetch import page_fetch_stream_latest, read_latest_fetches, start_latest_fetch_stream
 
 UTC = dt.timezone.utc
 ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("fetched_at", pa.timestamp("us", tz="UTC")),
@@ -51,3 +51,16 @@ def test_stream_restart_late_rows_and_batch_equivalence(spark):
     everything = spark.createDataFrame(first + second, PAGE_STORE.simpleString())
     expected = latest_per_url(everything.select(*FETCH_COLUMNS)).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, expected))
+
+
+def test_page_table_may_be_one_file_or_a_folder_of_part_files(spark):
+    # Made-up fetches, in two part files or in one file.
+    rows = [(1, "a", _t(5), 200, "<p>a1</p>"), (2, "b", _t(6), 404, None), (3, "a", _t(6), 200, "<p>a2</p>")]
+    one, parts = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _write(one, "page_store.parquet", rows)
+    os.makedirs(os.path.join(parts, "page_store.parquet"))
+    _write(parts, "page_store.parquet/part-0.parquet", rows[:2])
+    _write(parts, "page_store.parquet/part-1.parquet", rows[2:])
+    for root in (one, parts):
+        got = page_fetch_stream_latest(spark, root).collect()
+        assert sorted((r.url, r.page_id) for r in got) == [("a", 3), ("b", 2)]
