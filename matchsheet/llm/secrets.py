@@ -47,12 +47,26 @@ def pattern_spans(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def blank(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans' characters, so that all other places stay the same."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add(a: Column, s: Column) -> Column:
+        gap = text.substr(a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
+        spaces = F.repeat(F.lit(" "), s["end"] - F.greatest(a["at"], s["start"]))
+        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], gap, spaces).alias("out"))
+
+    blanked = bound(F.aggregate(F.sort_array(spans), start, add),
+                    lambda a: F.concat(a["out"], text.substr(a["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """Add ``_base`` (spans of the fixed patterns) and ``_candidates`` to the documents."""
+    """Add ``_base`` (spans of the fixed patterns) and ``_candidates`` (from what lies outside them) to the documents."""
     text = F.coalesce("text", F.lit(""))
     assign = F.filter(pattern_spans(text, ASSIGN, 0), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12)
-    return docs.withColumns({"_base": F.concat(assign, pattern_spans(text, ACCESS, 1), pattern_spans(text, HEX, 2)),
-                             "_candidates": pattern_spans(text, CANDIDATE, 3)})
+    based = docs.withColumn("_base", F.concat(assign, pattern_spans(text, ACCESS, 1), pattern_spans(text, HEX, 2)))
+    return based.withColumn("_candidates", bound(blank(text, F.col("_base")), lambda rest: pattern_spans(rest, CANDIDATE, 3)))
 
 
 def labelled_strings(docs: DataFrame, found: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -103,15 +117,14 @@ def randomness(value: Column, table: list[float]) -> Column:
 def find_secrets(docs: DataFrame, keep_text: bool = False, threshold: float = 0.5) -> DataFrame:
     """Add ``secrets`` to every document: spans of ``start, kind, end, value``, by start and kind.
 
-    ``kind`` is a place in KINDS; places count code points and ends are exclusive. Random strings that
-    a fixed pattern covers aren't reported twice. Null and empty texts have no spans. Without
+    ``kind`` is a place in KINDS; places count code points and ends are exclusive. What a fixed
+    pattern covers isn't reported twice; the rest of a string around it is judged alone. Null and empty texts have no spans. Without
     ``keep_text`` the texts are read once and dropped; with it they are read again after training,
     which costs less than storing or joining them.
     """
     found = materialize(with_candidates(docs).drop("text"), "candidates")
     table = train(labelled_strings(docs, found))
-    inside = lambda s: F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter("_candidates", lambda s: ~inside(s) & (randomness(s["value"], table) > threshold))
+    added = F.filter("_candidates", lambda s: randomness(s["value"], table) > threshold)
     source = with_candidates(docs) if keep_text else found
     return source.withColumn("secrets", F.sort_array(F.concat("_base", added))).drop("_base", "_candidates")
 

@@ -101,6 +101,20 @@ def test_secrets_found_at_their_places_and_masked(spark):
     assert found[0]["masked"] == "é [SECRET] end" and found[4]["masked"] == "[SECRET] x"
 
 
+def test_random_strings_beside_pattern_matches_are_found(spark):
+    pick = random.Random(8)
+    # All credentials here are made up.
+    token = lambda n: "".join(pick.choices(secrets.ALPHABET[:62], k=n - 1)) + "7"
+    digest = "".join(pick.choices("0123456789abcdef", k=40))
+    texts = [f"é AKIA{'Q7' * 8}/{token(40)} end", f"{digest}/{token(24)}", f"{token(24)}={digest}-{token(20)}", f"{digest}/short1"]
+    known = [f"token = {token(40)}" for _ in range(200)] + ["_".join(words(3, i).split()) for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts + known)), "doc_id long, text string")
+    found = {r["doc_id"]: [(secrets.KINDS[s["kind"]], s["start"], s["end"]) for s in r["secrets"]]
+             for r in secrets.find_secrets(rows).where("doc_id < 4").collect()}
+    assert found == {0: [("access", 2, 22), ("random", 22, 63)], 1: [("hex", 0, 40), ("random", 40, 65)],
+                     2: [("random", 0, 25), ("hex", 25, 65), ("random", 65, 86)], 3: [("hex", 0, 40)]}
+
+
 def test_markov_models_tell_random_strings_from_identifiers(spark):
     pick = random.Random(3)
     noise = ["".join(pick.choices(secrets.ALPHABET[:62], k=24)) for _ in range(300)]
