@@ -18,9 +18,11 @@ from matchsheet.session import materialize
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
-# Random strings have digits among their letters as a rule; without one, no candidate is scored.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
-IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{12,}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}"
+# Letters that stand alone between other kinds of characters: rare in identifiers, common in random strings.
+LONE = r"(?<![a-z])[a-z](?![a-z])|(?<![A-Z])[A-Z](?![A-Za-z])"
+PHRASE = r"\b[a-z]{2,}(?: [a-z]{2,}){2}\b"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -70,12 +72,31 @@ def with_candidates(docs: DataFrame) -> DataFrame:
 
 
 def labelled_strings(docs: DataFrame, found: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """About ``rows`` strings each of label 1 (values of found secrets) and 0 (long plain identifiers)."""
+    """About ``rows`` strings or more each of label 1 (random) and 0 (ordinary).
+
+    Random ones are values of found secrets and made-up base64 strings, so that letters and signs count
+    as random too where all found secrets are numbers or digests. Ordinary ones are long identifiers,
+    with digits or without, outside the found secrets; identifiers made of the texts' own words and a
+    number, as most texts hold few, with a drawn line behind; and runs of one character.
+    """
     value = F.regexp_replace("s.value", r"""(?i)^(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "")
     secrets = found.select(F.explode("_base").alias("s")).select(value.alias("value"), F.lit(1).alias("label"))
-    plain = sample_texts(docs).select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("value"),
-                                      F.lit(0).alias("label"))
-    return secrets.limit(rows).union(plain.limit(rows))
+    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
+    made = docs.sparkSession.range(0, rows, 1, 1).select(
+        F.when(F.col("id") % 2 == 0, digest).otherwise(F.translate(digest, "+/", "-_")).alias("value"), F.lit(1).alias("label"))
+    rest = F.regexp_replace("text", f"{HEX}|{ACCESS}|{ASSIGN}", " ")
+    sample = sample_texts(docs)
+    plain = sample.select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("value"),
+                          F.lit(0).alias("label")).where(~F.col("value").rlike(LONE))
+    phrase, number = F.col("phrase"), F.pmod(F.xxhash64("phrase"), F.lit(10_000))
+    styles = F.array(*(F.translate(phrase, " ", sign) for sign in "_-/"), F.translate(F.initcap(phrase), " ", ""),
+                     F.upper(F.translate(phrase, " ", "_")))
+    sign = F.regexp_extract("name", "[_/-]", 0)
+    named = (sample.select(F.explode(F.regexp_extract_all("text", F.lit(PHRASE), F.lit(0))).alias("phrase")).limit(rows)
+             .select(F.get(styles, (number % 5).cast("int")).alias("name"), number.cast("string").alias("number"))
+             .select(F.concat("name", sign, "number", F.repeat(sign, 4)).alias("value"), F.lit(0).alias("label")))
+    runs = docs.sparkSession.createDataFrame([(c * 16, 0) for c in ALPHABET], "value string, label int")
+    return secrets.limit(rows).union(made).union(plain.limit(rows)).union(named).union(runs)
 
 
 def train(labelled: DataFrame, backing: float = 5.0) -> list[float]:

@@ -115,6 +115,17 @@ def test_random_strings_beside_pattern_matches_are_found(spark):
                      2: [("random", 0, 25), ("hex", 25, 65), ("random", 65, 86)], 3: [("hex", 0, 40)]}
 
 
+def test_random_strings_without_digits_are_found_and_long_words_are_not(spark):
+    pick = random.Random(9)
+    # All credentials here are made up.
+    keys = ["".join(pick.choices(secrets.ALPHABET[:52], k=n)) for n in (16, 20, 32, 40)]
+    plain = ["_".join(words(3, 900 + i).split()) + f"_{i}_{i}" for i in range(5)] + ["=" * 30, "-" * 30, "".join(words(5, 950).split())]
+    prose = [words(200, i) + f" {''.join(words(4, 300 + i).split())} token = {i:040x}" for i in range(100)]
+    rows = spark.createDataFrame(list(enumerate(keys + plain + prose)), "doc_id long, text string")
+    found = secrets.find_secrets(rows).select("doc_id", F.explode("secrets").alias("s")).where("s.kind = 3").collect()
+    assert sorted((r["doc_id"], r["s"]["value"]) for r in found) == list(enumerate(keys))
+
+
 def test_markov_models_tell_random_strings_from_identifiers(spark):
     pick = random.Random(3)
     noise = ["".join(pick.choices(secrets.ALPHABET[:62], k=24)) for _ in range(300)]
