@@ -85,7 +85,7 @@ def shard_rows(rows: DataFrame, group: list[str], size: str, shards: int = 8) ->
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to every row.
 
     Rows that agree in ``group`` (nulls agree with nulls) share a shard. Only a group larger than
-    half a shard is cut, into parts of about a sixteenth, as no near equal shards could hold it.
+    a whole shard is cut, into parts of about a sixteenth, as no near equal shards could hold it.
     Groups of at least a 2000th of a shard are placed one by one: there can't be more than 2000 times
     ``shards`` of them.
     Smaller ones are bundled by a hash of the group first. So what the driver packs, and what is
@@ -100,7 +100,7 @@ def shard_rows(rows: DataFrame, group: list[str], size: str, shards: int = 8) ->
     total = groups.agg(F.sum("bytes")).first()[0] or 0
     share = max(1, total // shards)
     large = groups.where(F.col("bytes") * 2000 >= share).withColumn(
-        "_parts", F.when(F.col("bytes") * 2 > share, F.ceil(F.col("bytes") * 16 / share)).otherwise(1).cast("int"))
+        "_parts", F.when(F.col("bytes") > share, F.ceil(F.col("bytes") * 16 / share)).otherwise(1).cast("int"))
     dealt = kept.join(F.broadcast(large.drop("bytes")), "_group", "left").withColumn(
         "_unit", F.struct(
             F.coalesce(F.pmod(F.xxhash64("_row"), F.col("_parts")), F.lit(-1)).cast("long").alias("part"),

@@ -69,3 +69,15 @@ def test_shards_are_near_equal_and_keep_groups(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(h) == 1 for h in homes.values())
     assert sharding.shard_rows(table.limit(0), ["text_group"], "size", 8).count() == 0
+
+
+def test_only_groups_larger_than_a_shard_are_cut(spark):
+    # Of 8000 bytes for 8 shards, group 0 has 900, group 1 has 600 and group 2 has 1500.
+    rows = [(g, 10) for g, n in ((0, 90), (1, 60), (2, 150)) for _ in range(n)] + [(g, 10) for g in range(3, 503)]
+    got = sharding.shard_rows(spark.createDataFrame(rows, "text_group long, size long"), ["text_group"], "size", 8).collect()
+    sizes, homes = {}, {}
+    for r in got:
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+        homes.setdefault(r["text_group"], set()).add(r["shard"])
+    assert len(got) == 800 and len(sizes) == 8 and max(sizes.values()) < 1.05 * min(sizes.values())
+    assert [g for g, h in homes.items() if len(h) > 1] == [2]
