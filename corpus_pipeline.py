@@ -13,14 +13,12 @@ from matchsheet.llm import near_text, packing, quality, secrets, toxicity
 from matchsheet.llm.vocabulary import tokenizer_file
 from matchsheet.session import materialize
 
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity is under TOXIC, by a model trained on the labelled ones."""
+    """Documents that don't count as toxic, by a model trained on the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.held_out())
     model = toxicity.fit(toxicity.training_sample(docs, labels, "toxic"))
-    return toxicity.score(docs, model).where(F.col("score") < TOXIC).select(*docs.columns)
+    return toxicity.score(docs, model).where(F.col("score") < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SIZES = (3, 4, 5, 6)
 SLOTS = 1 << 20
 TRAINING_ROWS = 8000
 FEATURES = 4000
+# A text counts as toxic from this score on.
+TOXIC = 0.3
 
 
 def ngram_slots(text: str | None) -> np.ndarray:
@@ -150,4 +152,4 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit(training_sample(docs, labels.where(~held_out()), "toxic"))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "score",
-                                     (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                                     (F.col("score") >= TOXIC).cast("int").alias("predicted"))
