@@ -19,7 +19,9 @@ from matchsheet.llm.groups import Forest, connected_components, map_blocks, pair
 from matchsheet.session import materialize
 
 WIDTH = 5
-BANDS, ROWS = 40, 10
+REGISTERS = 400
+# Highest share of pairs of just the asked similarity that may have no band in common.
+MISSED = 2e-4
 MANTISSA = 10
 # Short documents spread their shingles anew for each band, longer ones for every ten bands. Sizes in
 # between have both sets of registers, so any two documents that can be similar enough share one.
@@ -28,7 +30,7 @@ BLOCK_ROWS = 1000
 
 _random = np.random.default_rng(20240229)
 BYTES = _random.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
-SEEDS = _random.integers(1, 1 << 63, BANDS, np.uint64) | np.uint64(1)
+SEEDS = _random.integers(1, 1 << 63, REGISTERS, np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -69,14 +71,25 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mix(spans))
 
 
-def registers(hashes: np.ndarray, spreads: int) -> np.ndarray:
-    """BANDS * ROWS registers, from ``spreads`` ways to deal the shingles into buckets.
+def banding(least: int) -> tuple[int, int]:
+    """Number of bands, and registers in each, for pairs of a similarity of ``least`` percent or more.
+
+    Bands are as wide as MISSED allows, so that few other pairs meet, and come in tens.
+    """
+    for rows in range(REGISTERS // 10, 1, -1):
+        bands = REGISTERS // rows // 10 * 10
+        if (1 - (least / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    return REGISTERS, 1
+
+
+def registers(hashes: np.ndarray, spreads: int, buckets: int) -> np.ndarray:
+    """Registers of ``spreads`` ways to deal the shingles into ``buckets`` buckets.
 
     A register is 0 for an empty bucket, else the leading zeros of its smallest hash (6 bits) above
     the MANTISSA bits that follow the first one.
     """
-    buckets = BANDS * ROWS // spreads
-    out = np.zeros(BANDS * ROWS, np.uint16)
+    out = np.zeros(spreads * buckets, np.uint16)
     edges = (np.arange(buckets, dtype=np.float64) * 2.0**32 / buckets).astype(np.uint64)
     for k in range(spreads):
         dealt = np.sort(_mix(hashes * SEEDS[k]))
@@ -90,10 +103,10 @@ def registers(hashes: np.ndarray, spreads: int) -> np.ndarray:
     return out
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """A 64-bit key per band of registers; 0 where all its buckets are empty."""
-    bands = found.reshape(BANDS, ROWS).astype(np.uint64)
-    keys = np.zeros(BANDS, np.uint64)
+def band_keys(found: np.ndarray, rows: int) -> np.ndarray:
+    """A 64-bit key per band of ``rows`` registers; 0 where all its buckets are empty."""
+    bands = found.reshape(-1, rows).astype(np.uint64)
+    keys = np.zeros(len(bands), np.uint64)
     for column in bands.T:
         keys = _mix(keys * np.uint64(BASE) + column)
     return np.where(bands.any(1), keys | np.uint64(1), np.uint64(0))
@@ -115,8 +128,10 @@ def named_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
 
-def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def signatures(docs: DataFrame, doc_id: str, text: str, least: int) -> DataFrame:
     """Per document: ``id, text_hash, n_shingles, set_hash, short, long`` (registers, null where the size needs none)."""
+    bands, width = banding(least)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
@@ -126,8 +141,8 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     found = shingles(value.as_py())
                     n = len(found)
                     digest = np.array([np.bitwise_xor.reduce(found, initial=0), found.sum(dtype=np.uint64)], np.uint64).tobytes()
-                    rows.append((n, digest, registers(found, BANDS).tobytes() if 0 < n < SHORT else None,
-                                 registers(found, BANDS // 10).tobytes() if n >= LONG else None))
+                    rows.append((n, digest, registers(found, bands, width).tobytes() if 0 < n < SHORT else None,
+                                 registers(found, bands // 10, 10 * width).tobytes() if n >= LONG else None))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("text_hash"), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary())))],
                     ["id", "text_hash", "n_shingles", "set_hash", "short", "long"])
@@ -136,11 +151,13 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         run, "id long, text_hash long, n_shingles long, set_hash binary, short binary, long binary")
 
 
-def candidate_links(distinct: DataFrame) -> DataFrame:
+def candidate_links(distinct: DataFrame, least: int) -> DataFrame:
     """Links from each document to the smallest id of every band it shares with another.
 
     They only gather documents to compare: any two that share a band end up in one component.
     """
+    bands_each, width = banding(least)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
@@ -149,8 +166,8 @@ def candidate_links(distinct: DataFrame) -> DataFrame:
                 for kind in ("short", "long"):
                     for doc, value in zip(batch.column("id").to_pylist(), batch.column(kind)):
                         if value.is_valid:
-                            found = band_keys(np.frombuffer(value.as_py(), np.uint16))
-                            named = (found * np.uint64(2 * BANDS) + np.arange(BANDS, dtype=np.uint64) * np.uint64(2)
+                            found = band_keys(np.frombuffer(value.as_py(), np.uint16), width)
+                            named = (found * np.uint64(2 * bands_each) + np.arange(bands_each, dtype=np.uint64) * np.uint64(2)
                                      + np.uint64(kind == "long"))[found > 0]
                             keys.append(named.view(np.int64))
                             ids.append(np.full(len(named), doc, np.int64))
@@ -170,6 +187,7 @@ def confirmed_links(members: DataFrame, least: int) -> DataFrame:
     most one link per member is returned for a block, never all pairs.
     """
     margin = 4 * (least / 100 * (1 - least / 100) / 300) ** 0.5  # four standard deviations of the estimate
+    bands, width = banding(least)
 
     def compare(block: pa.Table) -> pa.RecordBatch:
         ids, side = block["id"].to_numpy(), block["block"].to_numpy()
@@ -179,7 +197,7 @@ def confirmed_links(members: DataFrame, least: int) -> DataFrame:
         for kind in ("short", "long"):
             rows = [r.as_py() for r in block[kind]]
             marks.append((np.array([r is not None for r in rows]),
-                          np.array([np.frombuffer(r or bytes(2 * BANDS * ROWS), np.uint16) for r in rows])))
+                          np.array([np.frombuffer(r or bytes(2 * bands * width), np.uint16) for r in rows])))
         apart = block["lo"][0].as_py() != block["hi"][0].as_py()
         maybe = [np.empty((3, 0), np.float32)]
         for i in range(len(ids) - 1):
@@ -216,12 +234,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nothing however many there are. Texts without words are linked with nothing. Of rows with one
     id, all share a class if any does; rows with a null id are compared with nothing and kept.
     """
-    signed = materialize(signatures(docs, doc_id, text), "signatures")
+    signed = materialize(signatures(docs, doc_id, text, least), "signatures")
     usable = signed.where("id is not null and n_shingles > 0")
     distinct = usable.groupBy("set_hash", "n_shingles").agg(
         F.min_by(F.struct("id", "text_hash", "short", "long"), "id").alias("d")).select("set_hash", "n_shingles", "d.*")
     distinct = materialize(distinct, "distinct-sets")
-    groups = materialize(connected_components(candidate_links(distinct)), "candidates")
+    groups = materialize(connected_components(candidate_links(distinct, least)), "candidates")
     dealt = pair_blocks(groups, "component_id", "id", BLOCK_ROWS).join(distinct.drop("set_hash", "n_shingles"), "id")
     members = named_texts(docs, doc_id, text).join(dealt, ["id", "text_hash"])
     links = confirmed_links(members, least)

@@ -149,6 +149,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score(docs, toxicity.fit(toxicity.training_sample(docs, labels.limit(0), "toxic"))).first()["score"] == 0.5
 
 
+def test_isolated_pairs_of_just_the_asked_similarity_are_found(spark):
+    # Two of 94 words differ, so 80 of the pair's 100 shingles agree.
+    texts = []
+    for k in range(1500):
+        copy = [f"{k}w{i}" for i in range(94)]
+        texts.append(" ".join(copy))
+        copy[30], copy[60] = "changed", "too"
+        texts.append(" ".join(copy))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    apart = near_text.near_duplicates(rows, least=80).where("component_id <> doc_id - doc_id % 2").count()
+    assert apart <= 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(5)
     texts: list[str | None] = [None, "", "a b", "A  b", "a b c"]
