@@ -1,7 +1,7 @@
 """Pack tokenized documents into sequences of a fixed length.
 
-Hierarchical residual packing: each partition packs its own pieces best-fit and emits the sequences
-that are nearly full; the others travel up a merge tree as items and are packed again. Only lengths
+Hierarchical residual packing: pieces are dealt to tasks at random, so that each has all lengths; each
+task packs its own best-fit and emits the sequences that are nearly full; the others travel up a merge tree as items and are packed again. Only lengths
 are packed; token ids stay where they were written.
 """
 
@@ -113,13 +113,14 @@ def pack(items: DataFrame, capacity: int = 2048, nearly_full: float = 0.995, mer
     Returns the rows with ``sequence_id`` and ``offset`` (gapless from 0 in each sequence). Sequences
     filled to ``nearly_full`` of the capacity are final; the rest are merged as items of their fill,
     ``merge_rows`` to a task, until one task has seen all that are left or a round merges fewer than
-    one in a hundred. No task holds more than a partition's lengths or ``merge_rows`` items. An
-    empty table gives an empty one.
+    one in a hundred. No task holds many more than ``merge_rows`` items. An empty table gives an empty one.
     """
     spark = items.sparkSession
     source = materialize(items.drop("sequence_id", "offset", "_item")
                          .withColumn("_item", F.monotonically_increasing_id()), "pieces")
-    placed = materialize(_pack_partitions(source.select(F.col("_item").alias("item"), "length"), capacity), "packed")
+    lengths = source.select(F.col("_item").alias("item"), "length")
+    mixed = lengths.repartition(max(1, -(-lengths.count() // merge_rows)), F.xxhash64("item"))
+    placed = materialize(_pack_partitions(mixed, capacity), "packed")
     levels, count = [], None
     open_bins = placed.where((F.col("offset") == 0) & (F.col("fill") < nearly_full * capacity))
     while True:

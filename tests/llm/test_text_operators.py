@@ -88,6 +88,13 @@ def test_packing_places_every_piece_once_without_gaps(docs, odd_texts):
     assert len(sequences) <= want / 64 * 1.05 + 1
 
 
+def test_packing_joins_long_and_short_pieces_of_different_files(spark):
+    files = spark.range(0, 4000, 1, 2).selectExpr("if(id < 2000, 60L, 40L) as length")
+    placed = packing.pack(files, capacity=100, merge_rows=1000)
+    # 2000 full sequences are the fewest; each task has a few pieces without a partner.
+    assert placed.select("sequence_id").distinct().count() <= 2060
+
+
 def test_secrets_found_at_their_places_and_masked(spark):
     # All credentials here are made up.
     key = "AKIA" + "Q7" * 8
