@@ -29,21 +29,23 @@ class Split(NamedTuple):
     above: "Split | int"
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that can be compared, and their vectors scaled to length 1 in double precision.
+def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each number of components: rows that can be compared, and their vectors scaled to length 1.
 
-    Null and zero vectors, and those with null or non-finite components, can't. Nor can vectors of
-    another length than the most common one of the batch's.
+    Null and zero vectors, and those with null or non-finite components, can't. The scaled vectors
+    are in double precision.
     """
     values = column.to_pylist()
-    lengths = [len(v) if v else 0 for v in values]
-    width = max(set(lengths) - {0}, key=lengths.count, default=0)
-    rows = [i for i, v in enumerate(values) if v and len(v) == width and None not in v]
-    found = np.array([values[i] for i in rows], np.float64).reshape(len(rows), width)
-    peak = np.abs(found).max(1, initial=0)
-    good = np.isfinite(peak) & (peak > 0)
-    found = found[good] / peak[good, None]
-    return np.array(rows, np.int64)[good], found / np.linalg.norm(found, axis=1, keepdims=True)
+    of_width: dict[int, list[int]] = {}
+    for i, v in enumerate(values):
+        if v and None not in v:
+            of_width.setdefault(len(v), []).append(i)
+    for rows in of_width.values():
+        found = np.array([values[i] for i in rows], np.float64)
+        peak = np.abs(found).max(1)
+        good = np.isfinite(peak) & (peak > 0)
+        found = found[good] / peak[good, None]
+        yield np.array(rows, np.int64)[good], found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
 def plant(sample: np.ndarray, leaf: int, seed: int) -> Split | int:
@@ -88,9 +90,11 @@ def similar_vectors(rows: DataFrame, vec_id: str, vector: str, least: float = 0.
 
     Returns one row per input row: ``vec_id, n_links`` (other rows linked directly), ``component_id``
     (smallest id reachable) and ``kept``. Vectors that can't be compared, and rows with a null id, have
-    no links. Rows that repeat an id count as separate vectors, but share its class.
+    no links, and vectors with different numbers of components aren't compared with each other. Rows that
+    repeat an id count as separate vectors, but share its class.
 
-    The trees are fitted on about ``sample_rows`` vectors and index every row. Links are counted in a second
+    The trees, a forest for each number of components, are fitted on about ``sample_rows`` vectors in all
+    and index every row. Links are counted in a second
     pass inside each class, where every pair is compared once, in blocks of bounded size.
     """
     spark = rows.sparkSession
@@ -98,30 +102,34 @@ def similar_vectors(rows: DataFrame, vec_id: str, vector: str, least: float = 0.
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good, units = unit_vectors(batch.column("v"))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(good)), pa.array([u.tobytes() for u in units], pa.binary())], ["id", "v"])
+            for good, units in unit_vectors(batch.column("v")):
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(good)), pa.array([u.tobytes() for u in units], pa.binary())], ["id", "v"])
 
     units = materialize(source.mapInArrow(clean, "id long, v binary").withColumn("row", F.monotonically_increasing_id()), "units")
-    width = units.groupBy(F.length("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if width is None:
-        units, total, length = units.limit(0), 0, 8
-    else:
-        length, total = width["n"], width["count"]
-        units = units.where(F.length("v") == length)
+    total = units.count()
     part = int(min(1.0, sample_rows / max(total, 1)) * 1_000_000)
     picked = units.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < part).orderBy("row").select("v").collect()
-    sample = np.array([np.frombuffer(r["v"]) for r in picked]).reshape(len(picked), length // 8)
+    samples: dict[int, list[np.ndarray]] = {}
+    for r in picked:
+        samples.setdefault(len(r["v"]) // 8, []).append(np.frombuffer(r["v"]))
     leaf = max(16, leaf_rows * len(picked) // max(total, 1))
-    forest = spark.sparkContext.broadcast([plant(sample, leaf, seed) for seed in range(TREES)])
+    forests = spark.sparkContext.broadcast(
+        {width: [plant(np.array(sample), leaf, seed) for seed in range(TREES)] for width, sample in samples.items()})
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = np.array([np.frombuffer(v.as_py()) for v in batch.column("v")]).reshape(batch.num_rows, -1)
-            for number, tree in enumerate(forest.value):
-                for leaf, reached in leaves_of(tree, vectors):
-                    at = pa.array(reached)
-                    yield pa.RecordBatch.from_arrays([batch.column("row").take(at), batch.column("id").take(at), pa.array(np.full(len(reached), leaf * TREES + number)),
-                                                      batch.column("v").take(at)], ["row", "id", "leaf", "v"])
+            found = [np.frombuffer(v.as_py()) for v in batch.column("v")]
+            widths = np.array([len(v) for v in found])
+            for width in np.unique(widths).tolist():
+                rows = np.flatnonzero(widths == width)
+                vectors = np.array([found[i] for i in rows])
+                # A width too rare for the sample is one leaf.
+                for number, tree in enumerate(forests.value.get(width, [0])):
+                    for leaf, reached in leaves_of(tree, vectors):
+                        at = pa.array(rows[reached])
+                        name = (leaf * TREES + number) << 32 | width
+                        yield pa.RecordBatch.from_arrays([batch.column("row").take(at), batch.column("id").take(at), pa.array(np.full(len(at), name)),
+                                                          batch.column("v").take(at)], ["row", "id", "leaf", "v"])
 
     def blocks(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
         vectors = np.array([np.frombuffer(v.as_py()) for v in block["v"]])
@@ -154,8 +162,9 @@ def similar_vectors(rows: DataFrame, vec_id: str, vector: str, least: float = 0.
     routed = materialize(units.mapInArrow(route, "row long, id long, leaf long, v binary"), "leaves")
     links = map_blocks(pair_blocks(routed, "leaf", "row", BLOCK_ROWS), "leaf", unite, "a long, b long")
     classes = materialize(connected_components(links), "vector-classes")
-    members = materialize(units.join(classes, "id"), "members")
-    counts = (map_blocks(pair_blocks(members, "component_id", "row", BLOCK_ROWS), "component_id", count, "row long, n long")
+    # Rows that repeat an id can bring vectors of several widths into one class.
+    members = materialize(units.join(classes, "id").withColumn("alike", F.concat_ws(":", "component_id", F.length("v"))), "members")
+    counts = (map_blocks(pair_blocks(members, "alike", "row", BLOCK_ROWS), "alike", count, "row long, n long")
               .groupBy("row").agg(F.sum("n").alias("n_links")))
     known = units.select("row", "id").join(counts, "row").groupBy("id").agg(F.max("n_links").alias("n_links")).join(classes, "id")
     own = F.col(vec_id).cast("long")

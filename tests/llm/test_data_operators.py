@@ -33,6 +33,19 @@ def test_vector_classes_equal_brute_force(spark):
     assert got == {i: (int(n), int(c)) for i, (n, c) in enumerate(zip(near.sum(1), low))} | {i: (0, i) for i in range(200, 205)}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    random_state = np.random.default_rng(5)
+    base = {n: random_state.standard_normal((40, n)).tolist() for n in (8, 16, 24)}
+    rows = [v for n, times in ((8, 2), (16, 3), (24, 2)) for v in base[n] * times]
+    # Id 0 has a second vector, of another length, that is a copy of the last row's.
+    table = spark.createDataFrame([*enumerate(rows), (0, rows[-1])], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.similar_vectors(table, "vec_id", "embedding", leaf_rows=40).collect()}
+    first = {}
+    want = {i: (rows.count(v) - 1, first.setdefault(tuple(v), i)) for i, v in enumerate(rows)}
+    want |= {0: (2, 0), 239: (2, 0), 279: (2, 0)}
+    assert got == want
+
+
 def test_chat_round_trip_and_rewriting_templates():
     pick = random.Random(2)
     # Made-up turns full of the template's own control characters.
