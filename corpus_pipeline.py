@@ -15,9 +15,14 @@ from matchsheet.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that don't count as toxic, by a model trained on the labelled ones."""
+    """Documents that don't count as toxic, by a model trained on the labelled ones.
+
+    Without labels of both classes nothing can be learned, and every document is kept.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.held_out())
     model = toxicity.fit(toxicity.training_sample(docs, labels, "toxic"))
+    if not model.any():
+        return docs
     return toxicity.score(docs, model).where(F.col("score") < toxicity.TOXIC).select(*docs.columns)
 
 
