@@ -104,6 +104,10 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Nobody asks for line numbers, so none are counted."""
+        return j
+
     def _close(self, tags: set[str], boundaries: set[str], outermost: bool) -> None:
         """Close an open element of ``tags`` and all inside it, looking no further up than a boundary."""
         found = None
@@ -290,20 +294,17 @@ def page_match_cards(html: str | Element) -> Iterator[dict]:
 
 
 # Where a match row of a layout table holds each text: the cell, by alignment or by place, and the
-# tags that lead to the text inside it.
-LAYOUT_TEXTS = {
-    "home": ({"align": "right"}, None, ("a",)),
-    "score": ({"align": "center"}, None, ("b",)),
-    "away": ({}, 2, ("span", "a")),
-}
+# element inside it.
+LAYOUT_TEXTS = {"home": ("right", "a"), "score": ("center", "b"), "away": (2, "a")}
 
 
-def _layout_text(cells: list[Element], attrs: dict[str, str], place: int | None, path: tuple[str, ...]) -> str | None:
-    """Trimmed text at the end of ``path`` in the first cell with ``attrs`` (or the one at ``place``)."""
-    fitting = [c for c in cells if attrs.items() <= c.attrs.items()] if place is None else cells[place:place + 1]
-    node = next(iter(fitting), None)
-    for tag in path:
-        node = node and node.find(tag)
+def _layout_text(cells: list[Element], spot: str | int, tag: str) -> str | None:
+    """Trimmed text of the first ``tag`` in the cell at ``spot``: the first so aligned, or the one in that place."""
+    if isinstance(spot, int):
+        cell = cells[spot]
+    else:
+        cell = next((c for c in cells if c.attrs.get("align", "").strip().lower() == spot), None)
+    node = cell and cell.find(tag)
     return node.text().strip() if node else None
 
 
@@ -331,6 +332,19 @@ def page_layout_rows(html: str | Element) -> Iterator[dict]:
         yield {"row_idx": number, **fields}
 
 
+def page_wikitable_rows(html: str | Element) -> Iterator[dict]:
+    """Cell texts of every row with a ``td`` in a ``wikitable``, numbered over the page, white space collapsed."""
+    number = 0
+    for row in _tree(html).find_all("tr"):
+        table = row.parent
+        while table is not None and table.tag != "table":
+            table = table.parent
+        if table is not None and "wikitable" in table.classes and row.child_elements("td"):
+            cells = [c for c in row.child_elements() if c.tag in ("td", "th")]
+            yield {"row": number, "cells": [" ".join(c.text().split()) for c in cells]}
+            number += 1
+
+
 def page_profile(html: str) -> dict:
     root = _tree(html)
     counts = {"n_squad_tables": 0, "n_wikitables": 0, "n_cards": 0, "n_layout_tables": 0}
@@ -406,6 +420,12 @@ LAYOUT_ROWS = T.StructType([
     T.StructField("venue_links", STRINGS),
 ])
 
+WIKITABLE_ROWS = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("row", T.IntegerType()),
+    T.StructField("cells", STRINGS),
+])
+
 PROFILE = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("n_squad_tables", T.IntegerType()),
@@ -534,8 +554,9 @@ PAGE_PARTS = T.StructType([
 ])
 
 
-# The kinds the whole pipeline from pages reads.
+# The kinds the whole pipeline from pages reads, and the page of an edition that each is found on.
 ALL_PARTS = ("squad", "table", "card", "layout")
+PART_PAGES = {"squad": "squads", "heading": "squads", "table": "results", "card": "results", "layout": "results"}
 
 
 def page_parts(html: str, parts: tuple[str, ...] = ALL_PARTS) -> Iterator[dict]:
@@ -582,6 +603,11 @@ def part_rows(parts: DataFrame, part: str, schema: T.StructType) -> DataFrame:
     return parts.where(parts["part"] == part).select(*schema.fieldNames())
 
 
+def extract_wikitable_rows(pages: DataFrame) -> DataFrame:
+    """Cell texts of every body row of a page's ``wikitable`` tables, numbered over the whole page."""
+    return _pages(pages).mapInArrow(_flat_mapper(WIKITABLE_ROWS, page_wikitable_rows), WIKITABLE_ROWS)
+
+
 def profile_pages(pages: DataFrame) -> DataFrame:
     """Count per page the squad tables, wikitables, match cards and layout tables."""
     return _pages(pages).mapInArrow(_flat_mapper(PROFILE, lambda h: [page_profile(h)]), PROFILE)

@@ -8,10 +8,14 @@ pre-aggregates on the map side and which therefore tolerate heavily skewed keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchsheet.session import reliable_checkpoint
 
@@ -99,6 +103,28 @@ def rows_with_repeated_keys(df: DataFrame, keys: Sequence[str], count_name: str
     return df.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
 
 
+def fold_groups(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+                fold: Callable[[tuple, Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Go through each group's rows in order with Python state, for steps that depend on the ones before.
+
+    ``fold(key, rows)`` gets the key values and an iterator over the rows (the other columns, as in ``df``)
+    and yields rows of ``schema``. Rows are sorted by Spark and read as a stream, so a task holds what
+    ``fold`` keeps and no whole group; only a group's own steps follow one another.
+    """
+    width, batch_rows = len(keys), 5000
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = (out for key, group in groupby(rows, key=lambda row: row[:width])
+                 for out in fold(key, (row[width:] for row in group)))
+        while held := list(islice(found, batch_rows)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), arrow)], schema=arrow)
+
+    dealt = df.select(*keys, *[c for c in df.columns if c not in keys])
+    return dealt.repartition(*keys).sortWithinPartitions(*keys, *order_cols).mapInArrow(run, schema)
+
+
 def dense_ids(df: DataFrame, order_cols: Sequence[str], name: str,
               partitions: int | None = None) -> DataFrame:
     """Add gap-free ids ``0 … n-1`` following ``order_cols`` (which must be unique per row).

@@ -4,9 +4,9 @@ Each job extracts rows from every good stored page in the task that scans it (th
 moves), keeps the rows of the chosen fetch of each edition's page by a semi-join on ``page_id``,
 and then runs the same cleaning steps as the jobs over pre-extracted cells.
 
-A single-kind job parses only the pages carrying its marker. The whole pipeline needs all four
-row kinds, so it scans and parses every page once (``extract_page_parts``), writes the extracted
-rows and the page choice once, and feeds every kind from those two small tables.
+A job parses only the pages that editions name for the kinds of rows it needs, each of them once
+(``extract_page_parts``), writes the extracted rows and the page choice once, and feeds every kind from
+those two small tables.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def squad_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
     """Squad rows of the chosen squads pages in the shape of extracted squad cells, and their context.
 
     Columns are found by header name (footnotes removed): ``No.``, ``Pos.``, ``Player``,
-    ``Date of birth (age)``, ``Caps``, ``Goals`` and ``Club``. ``parts`` (rows of
+    ``Date of birth (age)``, ``Caps``, ``Goals`` and ``Club``. An empty cell is null, rows without a
+    player are left out, and goals are read only in years whose tables list them. ``parts`` (rows of
     ``extract_page_parts``) and ``chosen`` (all chosen pages) replace the page scans when given.
     """
     chosen = _chosen(corpus, "squads", chosen).select(*CONTEXT)
@@ -58,14 +59,15 @@ def squad_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
 
     def cell(name: str):
         pos = F.array_position(keys, F.lit(name))
-        return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
+        text = F.get(F.col("cells"), (pos - 1).cast("int"))
+        return F.when((pos > 0) & (tx.utrim(text) != ""), text)
 
     cells = rows.select(
         "page_id", "table_idx", "row_idx", heading.alias("heading"),
         cell("No.").alias("shirt_no"), cell("Pos.").alias("position"), cell("Player").alias("player"),
         cell("Date of birth (age)").alias("birth_age"), cell("Caps").alias("caps"),
-        cell("Goals").alias("goals"), cell("Club").alias("club"))
-    return cells, chosen
+        F.when(F.col("year").isin(*presets.GOALS_YEARS), cell("Goals")).alias("goals"), cell("Club").alias("club"))
+    return cells.where(F.col("player").isNotNull()), chosen
 
 
 def standing_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
@@ -113,6 +115,15 @@ def card_cells_from_pages(corpus: Corpus, parts: DataFrame | None = None,
     return boxes.unionByName(layout_cards), results
 
 
+def staging_from_pages(corpus: Corpus) -> dict[str, DataFrame]:
+    """The three staging tables (``rosters``, ``standings``, ``matches``), with each page parsed once."""
+    parts, chosen = read_pages_once(corpus)
+    standings = cleaned_standings(corpus, *standing_cells_from_pages(corpus, parts, chosen))
+    return {"rosters": cleaned_squads(corpus, *squad_cells_from_pages(corpus, parts, chosen)),
+            "standings": with_standings(standings).drop("format", "competition", "position"),
+            "matches": cleaned_cards(corpus, *card_cells_from_pages(corpus, parts, chosen)).select(*STAGING_COLUMNS)}
+
+
 def rosters_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Roster staging table extracted and cleaned from each edition's chosen squads page."""
     corpus = Corpus(spark, root)
@@ -164,7 +175,11 @@ def match_fact_from_pages(spark: SparkSession, root: str) -> DataFrame:
 def roster_fact_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Roster fact with team, keys and cleaned squad fields, from the chosen pages alone."""
     corpus = Corpus(spark, root)
-    parts, chosen = read_pages_once(corpus, ("squad", "table"))
+    return roster_fact_from_parts(corpus, *read_pages_once(corpus, ("squad", "table")))
+
+
+def roster_fact_from_parts(corpus: Corpus, parts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Roster fact from the squad and table rows of pages that were read, for the given page choice."""
     standings = cleaned_standings(corpus, *standing_cells_from_pages(corpus, parts, chosen))
     squads = materialize(cleaned_squads(corpus, *squad_cells_from_pages(corpus, parts, chosen)), "roster-staging")
     return build_roster_fact(squads, build_player_dim(squads), build_tournament_dim(corpus.editions),

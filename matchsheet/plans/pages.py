@@ -259,14 +259,31 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition(int(tasks)) if tasks else pages
 
 
+# Urls that are held by every task while pages are read, some 200 MB.
+MOST_URLS_HELD = 2_000_000
+
+
+def needed_pages(corpus: Corpus, kinds: set[str]) -> DataFrame:
+    """Good fetches (``page_id, html``) of urls that editions name as pages of ``kinds``.
+
+    The urls go to every task, so that no html moves. Of more than MOST_URLS_HELD all good fetches are
+    returned: parsing the others, which callers ignore, then costs less than a shuffle of all html.
+    """
+    good = corpus.page_store.where(good_fetch()).select("url", "page_id", "html")
+    urls = edition_pages(corpus.editions).where(F.col("kind").isin(*kinds)).select("url").distinct()
+    if urls.count() <= MOST_URLS_HELD:
+        good = good.join(F.broadcast(urls), "url", "left_semi")
+    return good.select("page_id", "html")
+
+
 def read_pages_once(corpus: Corpus, parts: tuple[str, ...] = H.ALL_PARTS) -> tuple[DataFrame, DataFrame]:
-    """Parse the good stored pages once for the given row kinds; return the rows and the page choice.
+    """Parse the editions' stored pages once for the given row kinds; return the rows and the page choice.
 
-    The extracted rows (far smaller than the html) are written once to the checkpoint folder. The
-    pass records every good page it read, so the page choice scans only fetch metadata and the
-    html column is read a single time.
+    Only pages of the kind that holds such rows are parsed. The extracted rows (far smaller than the html)
+    are written once to the checkpoint folder. The pass records every page it read, so the page choice
+    scans only fetch metadata and the html column is read a single time.
     """
-    good = corpus.page_store.where(good_fetch()).select("page_id", "html")
+    good = needed_pages(corpus, {H.PART_PAGES[part] for part in parts})
     rows = materialize(H.extract_page_parts(spread_pages(good), parts), "page-parts")
     read = rows.where(F.col("part") == "page").select("page_id")
     return rows, materialize(chosen_pages(corpus, good_ids=read), "chosen-pages")
@@ -284,13 +301,17 @@ def page_headings(spark: SparkSession, root: str) -> DataFrame:
     stored pages where they are scanned (the html is read once) and only the small heading rows
     meet the page choice.
     """
-    corpus = Corpus(spark, root)
+    return headings_of(Corpus(spark, root))[0]
+
+
+def headings_of(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    """Section headings of the chosen squads pages (``page_id, ordinal, text``), and the page choice."""
     parts, chosen = read_pages_once(corpus, ("heading",))
     squads = (chosen.where(F.col("kind") == "squads")
               .select("page_id", heading_tag(F.col("year")).alias("tag")))
     heads = H.part_rows(parts, "heading", H.HEADINGS).join(squads, ["page_id", "tag"])
-    return heads.select("page_id", "ordinal",
-                        tx.utrim(F.replace(F.col("text"), F.lit("[edit]"), F.lit(""))).alias("text"))
+    text = tx.utrim(F.replace(F.col("text"), F.lit("[edit]"), F.lit("")))
+    return heads.select("page_id", "ordinal", text.alias("text")), chosen
 
 
 def page_structure_profile(spark: SparkSession, root: str) -> DataFrame:

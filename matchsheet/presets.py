@@ -14,6 +14,8 @@ ZERO_GOAL_DIFFERENCE_YEARS = (1958, 1962, 1966)
 TWO_ROUND_YEARS = (1950, 1974, 1978, 1982)
 # Editions whose results pages list group matches in plain layout tables instead of match boxes.
 LAYOUT_TABLE_YEARS = (1990,)
+# Editions whose squad tables list each player's goals.
+GOALS_YEARS = (2018, 2022)
 # Up to this year a missing shirt number is written "-".
 LAST_UNNUMBERED_YEAR = 1950
 # After this year a "[a]" mark on points adds the fair-play note to the result.
@@ -22,6 +24,8 @@ FAIR_PLAY_AFTER_YEAR = 1970
 FINAL_ROUND_TABLE_YEAR = 1950
 # The single city of the first edition, used when a card names only its venue.
 SINGLE_CITY = {1930: "Montevideo"}
+# A win gives three points from this year on, and two before.
+THREE_POINTS_FROM = 1994
 # The member standing for a drawn match in the team dimension.
 DRAW_TEAM = "Match Drawn"
 DRAW_CODE = "Draw"

@@ -94,6 +94,7 @@ FORMAT_RUNS = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "editions": EDITIONS,
     "page_store": PAGE_STORE,
+    "page_updates": PAGE_STORE,
     "squad_cells": SQUAD_CELLS,
     "standing_cells": STANDING_CELLS,
     "match_cards": MATCH_CARDS,
@@ -139,6 +140,16 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def with_pages(self, pages: DataFrame) -> Corpus:
+        """The same corpus with other stored pages, such as a batch of new fetches."""
+        other = Corpus(self.spark, self.root)
+        other.page_store = pages
+        return other
+
+    @cached_property
+    def page_updates(self) -> DataFrame:
+        return self.table("page_updates")
+
     @cached_property
     def editions(self) -> DataFrame:
         return self.table("editions")
