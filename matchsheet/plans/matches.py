@@ -182,27 +182,32 @@ def clean_match_cards(spark: SparkSession, root: str) -> DataFrame:
 # A goal's minute, with added time if any, and the notes that may follow it.
 GOAL = r"(?:([0-9]+)\+)?([0-9]+)'"
 NOTE = r"\([^()]*\)"
+OWN_GOAL = r"(?U)'\s*\(o\.g\.\)"
+OWN_MARK = "\x01"
 
 
 def goals_of(cards: DataFrame) -> DataFrame:
-    """One row per goal of scored cards: ``goal_idx, scorer, minute, added, team``, in text order.
+    """One row per goal of scored cards: ``goal_idx, scorer, minute, added, team, own_goal, other``, in text order.
 
     A minute without a name before it belongs to the scorer before. The home side's goals come first;
-    where the goals don't add up to the score, no team is given.
+    where the goals don't add up to the score, no team is given. ``other`` is the team's opponent.
     """
-    text = F.regexp_replace(F.coalesce(F.get("goal_rows", F.lit(0)), F.lit("")), NOTE, "")
-    names = F.transform(F.split(text, GOAL), lambda s: F.regexp_replace(s, r"(?U)^[\s,]+|[\s,]+$", ""))
-    listed = cards.withColumns({"_names": names, "_goals": F.regexp_extract_all(text, F.lit(GOAL), F.lit(0))})
+    marked = F.regexp_replace(F.coalesce(F.get("goal_rows", F.lit(0)), F.lit("")), OWN_GOAL, "'" + OWN_MARK)
+    text, goal = F.regexp_replace(marked, NOTE, ""), f"{GOAL}{OWN_MARK}?"
+    names = F.transform(F.split(text, goal), lambda s: F.regexp_replace(s, r"(?U)^[\s,]+|[\s,]+$", ""))
+    listed = cards.withColumns({"_names": names, "_goals": F.regexp_extract_all(text, F.lit(goal), F.lit(0))})
     goals = listed.select("*", F.posexplode("_goals").alias("goal_idx", "_goal"))
     known = F.filter(F.slice("_names", F.lit(1), F.col("goal_idx") + 1), lambda s: s != "")
     first, second = (F.regexp_extract("_goal", GOAL, k) for k in (1, 2))
-    team = F.when(F.size("_goals") == F.col("home_score") + F.col("away_score"),
-                  F.when(F.col("goal_idx") < F.col("home_score"), F.col("home_team")).otherwise(F.col("away_team")))
+    known_side, by_home = F.size("_goals") == F.col("home_score") + F.col("away_score"), F.col("goal_idx") < F.col("home_score")
+    side = lambda a, b: F.when(known_side, F.when(by_home, F.col(a)).otherwise(F.col(b)))
     return goals.select("edition_id", *CARD, "goal_idx", F.try_element_at(known, F.lit(-1)).alias("scorer"),
                         F.when(first != "", first).otherwise(second).try_cast("int").alias("minute"),
-                        F.when(first != "", second).try_cast("int").alias("added"), team.alias("team"))
+                        F.when(first != "", second).try_cast("int").alias("added"), side("home_team", "away_team").alias("team"),
+                        F.endswith("_goal", F.lit(OWN_MARK)).alias("own_goal"), side("away_team", "home_team").alias("other"))
 
 
 def goal_events(spark: SparkSession, root: str) -> DataFrame:
     """Every goal of every match played, with scorer, minute and team."""
-    return goals_of(score_fields(card_rows(Corpus(spark, root))).where(~F.coalesce("walkover", F.lit(False))))
+    goals = goals_of(score_fields(card_rows(Corpus(spark, root))).where(~F.coalesce("walkover", F.lit(False))))
+    return goals.drop("own_goal", "other")
