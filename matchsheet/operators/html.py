@@ -1,21 +1,21 @@
 """Extract rows from stored HTML pages.
 
 Each extractor is a narrow Spark job: ``mapInArrow`` hands Arrow batches of ``(page_id, html)``
-to a Python worker, which parses one page at a time with the standard library's tolerant
-``html.parser`` and emits plain rows tagged with ``page_id`` and document-order ordinals. Nothing
-is shuffled, so the HTML never leaves the task that scanned it; callers join the (much smaller)
-extracted rows to page choices afterwards.
+to a Python worker, which parses one page at a time and emits plain rows tagged with ``page_id`` and
+document-order ordinals. Nothing is shuffled, so the HTML never leaves the task that scanned it; callers
+join the (much smaller) extracted rows to page choices afterwards.
 
 The DOM helper below only builds what the extractors need: elements with attributes, children and
 text, with the implied end tags of table rows, cells, paragraphs, list items and headings. Unclosed
-tags are closed at the end of their parent, an end tag closes nothing beyond its table cell, and ``<script>``/``<style>`` bodies
-are text, so a ``</p>`` inside a script cannot break the tree.
+tags are closed at the end of their parent, an end tag closes nothing beyond its table cell, and
+``<script>``/``<style>`` bodies are text, so a ``</p>`` inside a script cannot break the tree.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,14 +42,29 @@ TABLE_TAGS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 CELL_ENDS = {"td", "th", "table"}
 
 
+# A tag with its attributes, a comment, or another declaration. A quoted value may hold any character.
+TOKEN = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in ("script", "style")}
+
+
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "children", "parent", "_markup", "_attrs")
 
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None):
+    def __init__(self, tag: str, markup: str, parent: Element | None):
         self.tag = tag
-        self.attrs = attrs
         self.children: list[Element | str] = []
         self.parent = parent
+        self._markup = markup
+        self._attrs: dict[str, str] | None = None
+
+    @property
+    def attrs(self) -> dict[str, str]:
+        """Attributes by lower-case name; read only when asked for, as most elements never are."""
+        if self._attrs is None:
+            found = ATTRIBUTE.findall(self._markup) if self._markup else ()
+            self._attrs = {name.lower(): unescape(a or b or c) for name, a, b, c in found}
+        return self._attrs
 
     @property
     def classes(self) -> set[str]:
@@ -98,64 +113,66 @@ class Element:
         return sep.join(t.strip() for t in self.text_nodes() if t.strip())
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.stack = [self.root]
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Nobody asks for line numbers, so none are counted."""
-        return j
-
-    def _close(self, tags: set[str], boundaries: set[str], outermost: bool) -> None:
-        """Close an open element of ``tags`` and all inside it, looking no further up than a boundary."""
-        found = None
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag in boundaries - tags:
+def _close(stack: list[Element], tags: set[str], boundaries: set[str], outermost: bool) -> None:
+    """Close an open element of ``tags`` and all inside it, looking no further up than a boundary."""
+    found = None
+    for i in range(len(stack) - 1, 0, -1):
+        tag = stack[i].tag
+        if tag in tags:
+            found = i
+            if not outermost:
                 break
-            if self.stack[i].tag in tags:
-                found = i
-                if not outermost:
-                    break
-        if found is not None:
-            del self.stack[found:]
-
-    def _close_implied(self, tag: str) -> None:
-        if tag in HEADING_TAGS:
-            self._close(HEADING_TAGS, CELL_ENDS, outermost=True)
-        elif tag in IMPLIED_CLOSE:
-            self._close(*IMPLIED_CLOSE[tag], outermost=True)
+        elif tag in boundaries:
+            break
+    if found is not None:
+        del stack[found:]
 
-    def handle_starttag(self, tag, attrs):
-        self._close_implied(tag)
-        parent = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
-        parent.children.append(el)
-        if tag not in VOID_TAGS:
-            self.stack.append(el)
 
-    def handle_startendtag(self, tag, attrs):
-        parent = self.stack[-1]
-        parent.children.append(Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent))
-
-    def handle_endtag(self, tag):
-        if tag in HEADING_TAGS:
-            self._close(HEADING_TAGS, CELL_ENDS, outermost=False)
-        elif tag in TABLE_TAGS:
-            self._close({tag}, {"table"}, outermost=False)
-        else:
-            self._close({tag}, CELL_ENDS, outermost=False)
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+def _end(stack: list[Element], tag: str) -> None:
+    if stack[-1].tag == tag:
+        stack.pop()
+    elif tag in HEADING_TAGS:
+        _close(stack, HEADING_TAGS, CELL_ENDS, outermost=False)
+    else:
+        _close(stack, {tag}, {"table"} if tag in TABLE_TAGS else CELL_ENDS, outermost=False)
 
 
 def parse_html(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    """The page as a tree. Whatever is no tag, comment or declaration is text."""
+    root = Element("#document", "", None)
+    stack, at = [root], 0
+    while token := TOKEN.search(html, at):
+        start, end, tag = token.start(), token.end(), token[2]
+        if start > at:
+            text = html[at:start]
+            stack[-1].children.append(unescape(text) if "&" in text else text)
+        at = end
+        if not tag:
+            continue
+        tag = tag.lower()
+        if token[1]:
+            if len(stack) > 1:
+                _end(stack, tag)
+            continue
+        markup = token[3]
+        if markup.endswith("/"):
+            stack[-1].children.append(Element(tag, markup, stack[-1]))
+            continue
+        if tag in HEADING_TAGS:
+            _close(stack, HEADING_TAGS, CELL_ENDS, outermost=True)
+        elif tag in IMPLIED_CLOSE:
+            _close(stack, *IMPLIED_CLOSE[tag], outermost=True)
+        element = Element(tag, markup, stack[-1])
+        stack[-1].children.append(element)
+        if tag in RAW_TEXT_ENDS:
+            at = RAW_TEXT_ENDS[tag].search(html, end).start()
+            if at > end:
+                element.children.append(html[end:at])
+        if tag not in VOID_TAGS:
+            stack.append(element)
+    if at < len(html):
+        stack[-1].children.append(unescape(html[at:]))
+    return root
 
 
 def _tree(page: str | Element) -> Element:
