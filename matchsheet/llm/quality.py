@@ -92,11 +92,14 @@ def base_failed() -> Column:
 
 
 def sample_texts(docs: DataFrame) -> DataFrame:
-    """Up to SAMPLE_ROWS texts from SAMPLE_FILES files, evenly spaced over the input's files."""
+    """Up to SAMPLE_ROWS texts from SAMPLE_FILES files, evenly spaced over the input's files.
+
+    If the files name the texts otherwise than ``docs`` does, the rows of ``docs`` are taken as they come.
+    """
     files = sorted(docs.inputFiles())
     few = files[::max(1, len(files) // SAMPLE_FILES)][:SAMPLE_FILES]
     source = docs.sparkSession.read.parquet(*few) if few and all(f.endswith(".parquet") for f in few) else docs
-    return source.select("text").limit(SAMPLE_ROWS)
+    return (source if "text" in source.columns else docs).select("text").limit(SAMPLE_ROWS)
 
 
 def order_rules(docs: DataFrame, rules: list[Rule]) -> list[Rule]:

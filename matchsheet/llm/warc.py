@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -75,7 +76,8 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def _opened(name: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a URI or of a plain local path."""
+    """File system and path of a URI or of a plain local path. Spark's ``s3a`` is ``s3`` here."""
+    name = re.sub("^s3[an]:", "s3:", name)
     return pafs.FileSystem.from_uri(name) if ":/" in name else (pafs.LocalFileSystem(), name)
 
 
