@@ -103,9 +103,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
     pages = pages.select(*others, "host", "path", F.filter(F.transform(fitting, start), possible).alias("_entries"))
     sets = pages.select("_entries").distinct()
     ruled = F.col("by_rule").isNotNull()
-    resolved = (sets.select("_entries", F.explode("_entries").alias("entry")).join(entries, "entry").groupBy("_entries")
-                .agg(F.max_by("by_rule", F.when(ruled, F.struct(F.length("entry"), -F.col("chars")))).alias("_rule"),
-                     F.bool_or("blocked").alias("_blocked")))
+    # Written first, so that Spark knows its size, and may otherwise split a set that very many pages share.
+    resolved = materialize(
+        sets.select("_entries", F.explode("_entries").alias("entry")).join(entries, "entry").groupBy("_entries").agg(
+            F.max_by("by_rule", F.when(ruled, F.struct(F.length("entry"), -F.col("chars")))).alias("_rule"),
+            F.bool_or("blocked").alias("_blocked")), "resolved-urls")
     verdict = F.coalesce("_rule.action", F.when(F.col("_blocked"), "block"), F.lit("allow"))
     return pages.join(resolved, "_entries", "left").select(*others, "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"))
 
