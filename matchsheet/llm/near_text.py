@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchsheet.llm.groups import Forest, connected_components, map_blocks, pair_blocks
+from matchsheet.llm.groups import connected_components, map_blocks, pair_blocks
 from matchsheet.session import materialize
 
 WIDTH = 5
@@ -182,9 +182,10 @@ def candidate_links(distinct: DataFrame, least: int) -> DataFrame:
 def confirmed_links(members: DataFrame, least: int) -> DataFrame:
     """Links of similarity ``least`` percent or more inside each block of documents with text and registers.
 
-    Within a block, pairs are taken by falling estimate; those already joined through others are
-    skipped, and the rest are compared on their full sets. So every class stays connected and at
-    most one link per member is returned for a block, never all pairs.
+    Only documents not joined yet, directly or through others, are compared: first those whose estimate
+    reaches ``least``, then those that may reach it within the estimate's error, always on their full sets.
+    So every class stays connected, a group of near copies is settled by comparing each with the first of
+    them, and at most one link per member is returned for a block, never all pairs.
     """
     margin = 4 * (least / 100 * (1 - least / 100) / 300) ** 0.5  # four standard deviations of the estimate
     bands, width = banding(least)
@@ -199,28 +200,27 @@ def confirmed_links(members: DataFrame, least: int) -> DataFrame:
             marks.append((np.array([r is not None for r in rows]),
                           np.array([np.frombuffer(r or bytes(2 * bands * width), np.uint16) for r in rows])))
         apart = block["lo"][0].as_py() != block["hi"][0].as_py()
-        maybe = [np.empty((3, 0), np.float32)]
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            close = 100 * np.minimum(sizes[i], sizes[rest]) >= least * np.maximum(sizes[i], sizes[rest])
-            if apart:
-                close &= side[rest] != side[i]
-            near = np.zeros(len(close), np.float32)
-            for has, found in marks:
-                if has[i]:
-                    both = np.flatnonzero(close & has[rest])
-                    near[both] = np.maximum(near[both], estimate(found[i], found[i + 1 + both]))
-            good = np.flatnonzero(near >= least / 100 - margin)
-            maybe.append(np.stack([near[good], np.full(len(good), i), i + 1 + good]).astype(np.float32))
-        pairs = np.concatenate(maybe, axis=1)
-        forest, links = Forest(len(ids)), []
-        for k in np.argsort(-pairs[0], kind="stable"):
-            i, j = int(pairs[1, k]), int(pairs[2, k])
-            if forest.root(i) != forest.root(j):
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= least * (sizes[i] + sizes[j] - common):
-                    forest.join(i, j)
-                    links.append((ids[i], ids[j]))
+        joined, links = np.arange(len(ids)), []
+        for floor in (least / 100, least / 100 - margin):
+            for i in range(len(ids) - 1):
+                rest = slice(i + 1, None)
+                close = (joined[rest] != joined[i]) & (100 * np.minimum(sizes[i], sizes[rest]) >= least * np.maximum(sizes[i], sizes[rest]))
+                if apart:
+                    close &= side[rest] != side[i]
+                if not close.any():
+                    continue
+                near = np.zeros(len(close), np.float32)
+                for has, found in marks:
+                    if has[i]:
+                        both = np.flatnonzero(close & has[rest])
+                        near[both] = np.maximum(near[both], estimate(found[i], found[i + 1 + both]))
+                good = np.flatnonzero(near >= floor)
+                for j in i + 1 + good[np.argsort(-near[good], kind="stable")]:
+                    if joined[j] != joined[i]:
+                        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * common >= least * (sizes[i] + sizes[j] - common):
+                            joined[joined == joined[j]] = joined[i]
+                            links.append((ids[i], ids[j]))
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return map_blocks(members, "component_id", compare, "a long, b long")
