@@ -187,6 +187,11 @@ OWN_MARK = "\x01"
 
 
 def goals_of(cards: DataFrame) -> DataFrame:
+    """One row per goal of scored cards: ``goal_idx, scorer, minute, added, team``, in text order."""
+    return goals_with_sides(cards).drop("own_goal", "other")
+
+
+def goals_with_sides(cards: DataFrame) -> DataFrame:
     """One row per goal of scored cards: ``goal_idx, scorer, minute, added, team, own_goal, other``, in text order.
 
     A minute without a name before it belongs to the scorer before. The home side's goals come first;
@@ -209,5 +214,4 @@ def goals_of(cards: DataFrame) -> DataFrame:
 
 def goal_events(spark: SparkSession, root: str) -> DataFrame:
     """Every goal of every match played, with scorer, minute and team."""
-    goals = goals_of(score_fields(card_rows(Corpus(spark, root))).where(~F.coalesce("walkover", F.lit(False))))
-    return goals.drop("own_goal", "other")
+    return goals_of(score_fields(card_rows(Corpus(spark, root))).where(~F.coalesce("walkover", F.lit(False))))
