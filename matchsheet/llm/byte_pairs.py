@@ -23,6 +23,9 @@ from matchsheet.llm.vocabulary import tokenizer_file
 # The split pattern published with the vocabulary. White space is spelt out, as Python's \s has more.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 PIECES_HELD = 300_000
+# Longer pieces are encoded in overlapping windows. The overlap holds the longest tokens, of 128 bytes, and
+# starts at a multiple of their length, so that windows over a run of one character agree.
+WINDOW, STEP = 256, 128
 CHARS_AT_ONCE = 2_000_000
 
 # Rows carry the token after them and its place, so a round needs no sorting: the best pair of each
@@ -60,6 +63,8 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.known: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT)
+        self.sizes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.sizes[list(self.ranks.values())] = [len(t) for t in self.ranks]
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [(self.ranks[t[:k]], self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
@@ -76,27 +81,71 @@ class Vocabulary:
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces that aren't known yet."""
         raw = [p.encode("utf-8", "surrogatepass") for p in pieces]
-        longer = []
+        longer, longest = [], []
         for piece, data in zip(pieces, raw):
             rank = self.ranks.get(data)
-            if rank is None:
+            if rank is not None:
+                self.known[piece] = rank.to_bytes(4, "little")
+            elif len(data) <= WINDOW:
                 longer.append((piece, data))
             else:
-                self.known[piece] = rank.to_bytes(4, "little")
+                longest.append((piece, data))
         for at in range(0, len(longer), 20_000):
             part = longer[at:at + 20_000]
-            sizes = np.array([len(d) for _, d in part])
-            starts = np.cumsum(sizes) - sizes
-            data = np.frombuffer(b"".join(d for _, d in part), np.uint8)
-            piece = np.repeat(np.arange(len(part)), sizes)
-            self.db.register("bytes", pa.table({"piece": piece, "pos": np.arange(len(data)) - starts[piece], "token": self.single[data]}))
-            found = self.db.execute(ENCODE).fetchnumpy()
-            self.db.unregister("bytes")
-            ids, ends = found["token"].astype("<u4"), np.searchsorted(found["piece"], np.arange(len(part)), "right") * 4
-            packed, start = ids.tobytes(), 0
-            for (piece_text, _), end in zip(part, ends.tolist()):
-                self.known[piece_text] = packed[start:end]
-                start = end
+            for (piece, _), ids in zip(part, self._contract([d for _, d in part])):
+                self.known[piece] = ids
+        for piece, data in longest:
+            self.known[piece] = self._joined(data)
+
+    def _contract(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Ids of each piece, found by the recursive query."""
+        sizes = np.array([len(d) for d in pieces])
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        self.db.register("bytes", pa.table({"piece": piece, "pos": np.arange(len(data)) - starts[piece], "token": self.single[data]}))
+        found = self.db.execute(ENCODE).fetchnumpy()
+        self.db.unregister("bytes")
+        ids, ends = found["token"].astype("<u4"), np.searchsorted(found["piece"], np.arange(len(pieces)), "right") * 4
+        packed, start = ids.tobytes(), 0
+        for end in ends.tolist():
+            yield packed[start:end]
+            start = end
+
+    def _joined(self, data: bytes) -> bytes:
+        """Ids of a long piece, from windows that overlap.
+
+        Tokens are right for a text if each two neighbours are right for their own bytes: the first pair
+        contracted across a border would be the first one there without the rest of the text, too. So two
+        windows may be joined at any token that both have in the same place. Windows without one are
+        encoded again as one window.
+        """
+        spans = [(at, min(at + WINDOW, len(data))) for at in range(0, len(data) - WINDOW + STEP, STEP)]
+        known: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        while True:
+            new = [s for s in spans if s not in known]
+            for at in range(0, len(new), 2000):
+                part = new[at:at + 2000]
+                for span, ids in zip(part, self._contract([data[a:b] for a, b in part])):
+                    ids = np.frombuffer(ids, "<u4")
+                    known[span] = ids, span[0] + np.concatenate([[0], self.sizes[ids].cumsum()])
+            joined, out, first = [spans[0]], [], 0
+            for span in spans[1:]:
+                if joined[-1] not in known:
+                    joined.append(span)
+                    continue
+                (ids, edges), (_, others) = known[joined[-1]], known[span]
+                shared = np.intersect1d(edges[:-1] << 16 | np.diff(edges), others[:-1] << 16 | np.diff(others))
+                if len(shared):
+                    place = shared[0] >> 16
+                    out.append(ids[first:np.searchsorted(edges, place)])
+                    first = int(np.searchsorted(others, place))
+                    joined.append(span)
+                else:
+                    joined[-1] = joined[-1][0], span[1]
+            if len(joined) == len(spans):
+                return b"".join(part.tobytes() for part in (*out, known[spans[-1]][0][first:]))
+            spans = joined
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""

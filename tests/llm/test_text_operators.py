@@ -70,6 +70,16 @@ def test_byte_pairs_equal_the_reference_tokenizer_and_decode_back(docs, odd_text
     assert Counter(bytes(r["text"]) for r in byte_pairs.decode(ids, path).collect()) == Counter((t or "").encode() for t in odd_texts)
 
 
+def test_long_pieces_joined_from_windows_equal_those_encoded_whole():
+    """Unbroken runs of letters and signs, all made up; some repeat, so that windows may disagree on where tokens start."""
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as lines:
+        known = byte_pairs.Vocabulary(lines.read())
+    pick = random.Random(5)
+    runs = ["".join(pick.choices("etaoinshrdlu", k=1500)), "a" * 1001, "-" * 900, "xaaaaaa" * 150, "\u00c3\u00c2" * 300, "q" * (byte_pairs.WINDOW + 1)]
+    whole = list(known._contract([r.encode() for r in runs]))
+    assert [known._joined(r.encode()) for r in runs] == whole
+
+
 def test_packing_places_every_piece_once_without_gaps(docs, odd_texts):
     from tokenizers import Tokenizer
 
