@@ -80,7 +80,10 @@ def labelled_strings(docs: DataFrame, found: DataFrame, rows: int = TRAINING_ROW
     number, as most texts hold few, with a drawn line behind; and runs of one character.
     """
     value = F.regexp_replace("s.value", r"""(?i)^(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "")
-    secrets = found.select(F.explode("_base").alias("s")).select(value.alias("value"), F.lit(1).alias("label"))
+    # The smallest hashes, so that every run takes the same ones; of the document too, as one secret may be in very many.
+    named_by = [c for c, kind in found.dtypes if kind in ("bigint", "int", "string")]
+    secrets = (found.select(*named_by, F.explode("_base").alias("s")).orderBy(F.xxhash64(*named_by, "s")).limit(rows)
+               .select(value.alias("value"), F.lit(1).alias("label")))
     digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
     made = docs.sparkSession.range(0, rows, 1, 1).select(
         F.when(F.col("id") % 2 == 0, digest).otherwise(F.translate(digest, "+/", "-_")).alias("value"), F.lit(1).alias("label"))
@@ -96,7 +99,7 @@ def labelled_strings(docs: DataFrame, found: DataFrame, rows: int = TRAINING_ROW
              .select(F.get(styles, (number % 5).cast("int")).alias("name"), number.cast("string").alias("number"))
              .select(F.concat("name", sign, "number", F.repeat(sign, 4)).alias("value"), F.lit(0).alias("label")))
     runs = docs.sparkSession.createDataFrame([(c * 16, 0) for c in ALPHABET], "value string, label int")
-    return secrets.limit(rows).union(made).union(plain.limit(rows)).union(named).union(runs)
+    return secrets.union(made).union(plain.limit(rows)).union(named).union(runs)
 
 
 def train(labelled: DataFrame, backing: float = 5.0) -> list[float]:
