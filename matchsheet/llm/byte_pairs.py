@@ -152,8 +152,7 @@ class Vocabulary:
         cut = [self.split.findall(t) for t in texts]
         new = {p for pieces in cut for p in pieces if p not in self.known}
         if len(self.known) + len(new) > PIECES_HELD:
-            self.known.clear()
-            new = {p for pieces in cut for p in pieces}
+            self.known = {p: self.known[p] for pieces in cut for p in pieces if p in self.known}
         self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
