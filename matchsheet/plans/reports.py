@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchsheet.plans.matches import cleaned_cards, scored_cards
+from matchsheet.plans.matches import card_rows, cleaned_cards, score_fields, scored_cards
 from matchsheet.plans.standings import labelled_standings
 from matchsheet.sources.tables import Corpus
 
@@ -135,15 +135,16 @@ def edition_champions(spark: SparkSession, root: str) -> DataFrame:
 def competition_summary(spark: SparkSession, root: str) -> DataFrame:
     """Editions, matches, goals and distinct teams of every competition."""
     corpus = Corpus(spark, root)
-    cards = cleaned_cards(corpus)
-    both = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-    per_comp = (cards.groupBy("competition")
-                .agg(F.count(F.lit(1)).alias("n_matches"),
-                     F.sum(F.when(both, F.col("home_score") + F.col("away_score"))).cast("long").alias("n_goals")))
-    teams = (cards.select("competition", F.explode(F.array("home_team", "away_team")).alias("team"))
-             .groupBy("competition").agg(F.count_distinct("team").alias("n_teams")))
+    # Two rows per match, one for each team; what belongs to the match is counted on the home team's.
+    sides = score_fields(card_rows(corpus)).select(
+        "competition", F.expr("home_score + away_score").alias("goals"), F.posexplode(F.array("home_team", "away_team")).alias("side", "team"))
+    at_home = F.col("side") == 0
+    by_team = sides.groupBy("competition", "team").agg(
+        F.count_if(at_home).alias("matches"), F.sum(F.when(at_home, F.col("goals"))).alias("goals"))
+    played = by_team.groupBy("competition").agg(
+        F.sum("matches").alias("n_matches"), F.sum("goals").cast("long").alias("n_goals"), F.count("team").alias("n_teams"))
     eds = corpus.editions.groupBy("competition").agg(F.count(F.lit(1)).alias("n_editions"))
     zero = F.lit(0).cast("long")
-    return (eds.join(per_comp, "competition", "left").join(teams, "competition", "left")
+    return (eds.join(played, "competition", "left")
             .select("competition", "n_editions", F.coalesce("n_matches", zero).alias("n_matches"),
                     F.coalesce("n_goals", zero).alias("n_goals"), F.coalesce("n_teams", zero).alias("n_teams")))
