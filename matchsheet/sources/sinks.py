@@ -60,7 +60,8 @@ def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database:
 
     Every table is first written to a new folder below ``location`` (by default the warehouse), and
     only when all are written do the catalog's tables change over to it; so a failed write leaves the
-    earlier tables whole. Their files stay where they are, for readers that still use them. Without
+    earlier tables whole. A table whose columns are the same is pointed to its new folder, so it is never
+    missing in between. The earlier files stay where they are, for readers that still use them. Without
     ``replace=True`` an existing database is an error, so nothing is replaced by accident.
     """
     if spark.catalog.databaseExists(database) and not replace:
@@ -72,9 +73,12 @@ def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database:
         tables[name].write.parquet(f"{version}/{name}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in order:
-        full = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"CREATE TABLE {full} ({_ddl(tables[name].schema)}) USING parquet LOCATION '{version}/{name}'")
+        full, columns = f"`{database}`.`{name}`", _ddl(tables[name].schema)
+        if spark.catalog.tableExists(full) and _ddl(spark.table(full).schema) == columns:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}/{name}'")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {full}")
+            spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet LOCATION '{version}/{name}'")
     return [f"{database}.{name}" for name in order]
 
 

@@ -71,6 +71,18 @@ def test_failed_catalog_write_leaves_the_earlier_tables(spark):
     assert spark.table("failed_write_db.player_dim").count() == 2
 
 
+def test_republished_tables_show_new_rows_and_new_columns(spark):
+    tables = _tables(spark)
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_catalog(spark, tables, "again_db", location=location)
+    assert spark.table("again_db.team_dim").count() == 3
+    later = {"team_dim": tables["team_dim"].limit(1), "player_dim": tables["player_dim"].drop("caps")}
+    publish_catalog(spark, later, "again_db", location=location, replace=True)
+    assert spark.table("again_db.team_dim").count() == 1
+    assert spark.table("again_db.player_dim").columns == ["player_id", "player", "birth_date"]
+    assert spark.table("again_db.player_dim").count() == 2
+
+
 def test_publishing_stops_at_a_violation(spark, small_corpus):
     tables = build_star(Corpus(spark, small_corpus))
     tables = {n: t.limit(0) for n, t in tables.items()}
