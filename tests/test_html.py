@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import gc
+import sys
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from matchsheet.operators import html as H
@@ -176,3 +181,38 @@ def test_layout_rows_of_upper_case_markup():
          "venue_links": []},
         {"row_idx": 1, "kind": "match", "date_text": None, "home": "Arland", "score": "1-0", "away": "Borvia",
          "venue_links": ["Park", "Town"]}]
+
+
+def test_pages_are_freed_without_the_garbage_collector():
+    gc.disable()
+    try:
+        root = H.parse_html("<table class='wikitable'><tr><td>1</td></tr></table>" * 3)
+        gc.collect()
+        del root
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_page_batches_become_strings_page_by_page():
+    page = "<h2>Été – 1</h2>" + "<p>– text</p>" * 100_000
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(40)), "html": [page] * 40})
+    tracemalloc.start()
+    try:
+        rows = sum(b.num_rows for b in H._flat_mapper(H.HEADINGS, lambda html: [{"tag": "h2", "text": html[4:11]}])(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 40 and peak < 5 * sys.getsizeof(page)
+
+
+@pytest.mark.parametrize("items", [
+    "<li>a <i>b</i> &amp; <a href='/x'>c</a></li><li id=\"n\"><cite>d <b>e</b></cite></li>",
+    "<li><i>open</li><li>after</i></li>", "<li>a<li>b</li>", "<li><a title=\"x>y\">z</a></li>", "<li><table><tr><td>t</td></tr></table></li>"])
+def test_list_items_read_late_give_the_same_tree(items):
+    # Made-up lists, some of them with tags left open.
+    def tree(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, [tree(c) for c in node.children])
+
+    html = f"<div><i>x<ul><li>first{items} <li>last</li></ul>y</div>z"
+    assert tree(H.parse_html(html)) == tree(H.parse_html(html, read_lists=True))
