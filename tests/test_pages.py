@@ -9,7 +9,13 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from matchsheet.plans.pages import missing_pages, page_manifest
+import pytest
+from pyspark.sql import functions as F
+
+from matchsheet.operators import html as H
+from matchsheet.plans.pages import missing_pages, page_manifest, read_pages_once
+from matchsheet.sources.tables import Corpus
+from tests.made_up import write_corpus
 
 UTC = dt.timezone.utc
 
@@ -49,3 +55,27 @@ def test_manifest_keeps_editions_whose_page_is_missing(spark):
 def test_missing_pages_report_attempts(spark):
     got = sorted((r.edition_id, r.kind, r.n_attempts, r.last_status) for r in missing_pages(spark, _corpus()).collect())
     assert got == [(2, "results", 1, 200), (2, "squads", 1, 404)]
+
+
+def _batch_rows(pages, *_):
+    """In place of an extractor: how many pages each Arrow batch holds, as ``part``."""
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"page_id": [0], "part": [str(batch.num_rows)]})
+
+    return pages.mapInArrow(count, "page_id long, part string")
+
+
+@pytest.fixture
+def long_pages(spark):
+    """24 made-up pages of 2 MB in one partition."""
+    return spark.range(24, numPartitions=1).select(
+        F.col("id").alias("page_id"), F.lit("squads/1").alias("url"), F.timestamp_seconds("id").alias("fetched_at"),
+        F.lit(200).alias("status"), F.repeat(F.lit("x"), 2 << 20).alias("html"))
+
+
+def test_page_jobs_hand_few_pages_to_python_at_once(spark, tmp_path, monkeypatch, long_pages):
+    monkeypatch.setattr(H, "extract_page_parts", _batch_rows)
+    corpus = Corpus(spark, write_corpus(spark, tmp_path / "c", [(1, "Cup", 1998, "F32")], [])).with_pages(long_pages)
+    sizes = [int(row.part) for row in read_pages_once(corpus, ("squad",))[0].collect()]
+    assert sum(sizes) == 24 and max(sizes) <= 3
