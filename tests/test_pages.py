@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchsheet.operators import html as H
-from matchsheet.plans.pages import missing_pages, page_manifest, read_pages_once
-from matchsheet.sources.tables import Corpus
+from matchsheet.plans.pages import extract_match_cards, missing_pages, page_manifest, read_pages_once
+from matchsheet.sources.tables import Corpus, table_path
 from tests.made_up import write_corpus
 
 UTC = dt.timezone.utc
@@ -79,3 +79,10 @@ def test_page_jobs_hand_few_pages_to_python_at_once(spark, tmp_path, monkeypatch
     corpus = Corpus(spark, write_corpus(spark, tmp_path / "c", [(1, "Cup", 1998, "F32")], [])).with_pages(long_pages)
     sizes = [int(row.part) for row in read_pages_once(corpus, ("squad",))[0].collect()]
     assert sum(sizes) == 24 and max(sizes) <= 3
+
+
+def test_match_boxes_are_read_from_few_pages_at_once(spark, tmp_path, monkeypatch, long_pages):
+    monkeypatch.setattr(H, "extract_match_cards", _batch_rows)
+    long_pages.write.parquet(table_path(str(tmp_path), "page_store"))
+    sizes = [int(row.part) for row in extract_match_cards(spark, str(tmp_path)).collect()]
+    assert sum(sizes) == 24 and max(sizes) <= 3
