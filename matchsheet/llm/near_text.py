op7: compute the registers of a text in a few NumPy calls

Symptom: Near-duplicate search took 867 CPU seconds per GB of documents, 622 of them in Python workers.
Evidence: Two thirds of the task time went into the signature stage. Short texts deal their few shingles into buckets 40 times, and each time took a dozen NumPy calls whose overhead outweighed the work; band keys were computed text by text as well.
Fix: All spreads of a short text are dealt together, at most 8192 hashes at once, so long texts need no more memory than before. Band keys are computed for 250 texts at once. Registers and keys have the same values as before.
Effect: at 0.6 GB of input CPU 1139 -> 635 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 9640 -> 4614 s, shuffle 17.51 -> 17.50 GB, spill 2.94 -> 3.91 GB, read 24.20 -> 24.18 GB, longest task 156 -> 63 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 0.6 GB of input CPU 1582 -> 1062 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -27,6 +27,8 @@ MANTISSA = 10
 # between have both sets of registers, so any two documents that can be similar enough share one.
 SHORT, LONG = 160, 128
 BLOCK_ROWS = 1000
+# Hashes that are sorted into buckets at once.
+DEALT = 8192
 
 _random = np.random.default_rng(20240229)
 BYTES = _random.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -87,20 +89,22 @@ def registers(hashes: np.ndarray, spreads: int, buckets: int) -> np.ndarray:
     """Registers of ``spreads`` ways to deal the shingles into ``buckets`` buckets.
 
     A register is 0 for an empty bucket, else the leading zeros of its smallest hash (6 bits) above
-    the MANTISSA bits that follow the first one.
+    the MANTISSA bits that follow the first one. A short text's spreads are dealt together, as a call
+    of NumPy costs more than the work on its few shingles.
     """
-    out = np.zeros(spreads * buckets, np.uint16)
+    out = np.zeros((spreads, buckets), np.uint16)
     edges = (np.arange(buckets, dtype=np.float64) * 2.0**32 / buckets).astype(np.uint64)
-    for k in range(spreads):
-        dealt = np.sort(_mix(hashes * SEEDS[k]))
-        first = np.searchsorted(dealt, edges << np.uint64(32))
-        low = dealt[np.minimum(first, len(dealt) - 1)]
-        full = first < np.append(first[1:], len(dealt))
-        part, power = np.frexp((low - (edges << np.uint64(32))).astype(np.float64) + 1)
+    together = max(1, DEALT // max(1, len(hashes)))
+    for k in range(0, spreads, together):
+        dealt = np.sort(_mix(hashes * SEEDS[k:min(k + together, spreads), None]))
+        bucket = np.searchsorted(edges, dealt >> np.uint64(32), "right") - 1
+        smallest = np.diff(bucket, axis=1, prepend=-1) > 0
+        spread, bucket, low = np.nonzero(smallest)[0], bucket[smallest], dealt[smallest]
+        part, power = np.frexp((low - (edges[bucket] << np.uint64(32))).astype(np.float64) + 1)
         zeros = np.clip(64 - power, 0, 62).astype(np.uint16)
         mantissa = np.minimum((part - 0.5) * 2 ** (MANTISSA + 1), 2**MANTISSA - 1).astype(np.uint16)
-        out[k * buckets:(k + 1) * buckets] = np.where(full, (zeros << MANTISSA | mantissa) + 1, 0)
-    return out
+        out[k + spread, bucket] = (zeros << MANTISSA | mantissa) + 1
+    return out.ravel()
 
 
 def band_keys(found: np.ndarray, rows: int) -> np.ndarray:
@@ -160,19 +164,17 @@ def candidate_links(distinct: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
-                ids, keys = [], []
+            for at in range(0, whole.num_rows, 250):
                 for kind in ("short", "long"):
-                    for doc, value in zip(batch.column("id").to_pylist(), batch.column(kind)):
-                        if value.is_valid:
-                            found = band_keys(np.frombuffer(value.as_py(), np.uint16), width)
-                            named = (found * np.uint64(2 * bands_each) + np.arange(bands_each, dtype=np.uint64) * np.uint64(2)
-                                     + np.uint64(kind == "long"))[found > 0]
-                            keys.append(named.view(np.int64))
-                            ids.append(np.full(len(named), doc, np.int64))
-                if ids:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys))], ["id", "band"])
+                    batch = whole.slice(at, 250).select(["id", kind]).drop_null()
+                    if batch.num_rows:
+                        found = np.frombuffer(b"".join(batch.column(kind).to_pylist()), np.uint16)
+                        keys = band_keys(found, width).reshape(-1, bands_each)
+                        named = (keys * np.uint64(2 * bands_each) + np.arange(bands_each, dtype=np.uint64) * np.uint64(2)
+                                 + np.uint64(kind == "long"))
+                        doc, band = np.nonzero(keys)
+                        ids, named = batch.column("id").take(pa.array(doc)), pa.array(named[doc, band].view(np.int64))
+                        yield pa.RecordBatch.from_arrays([ids, named], ["id", "band"])
 
     bands = materialize(distinct.select("id", "short", "long").mapInArrow(run, "id long, band long"), "bands")
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")

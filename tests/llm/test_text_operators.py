@@ -179,6 +179,23 @@ def test_isolated_pairs_of_just_the_asked_similarity_are_found(spark):
     assert apart <= 1
 
 
+@pytest.mark.parametrize("n, rounds", [(1, 1), (150, 1), (5000, 20)])
+def test_registers_hold_the_smallest_hash_of_each_bucket(monkeypatch, n, rounds):
+    hashes = np.unique(np.random.default_rng(n).integers(0, 1 << 64, n, np.uint64))
+    expected = []
+    for seed in near_text.SEEDS[:20]:
+        dealt = [int(h) for h in near_text._mix(hashes * seed)]
+        for k in range(30):
+            low, high = (int(i * 2**32 / 30) << 32 for i in (k, k + 1))
+            offset = min((h - low for h in dealt if low <= h < high), default=None)
+            part, power = np.frexp(float(offset or 0) + 1)
+            expected.append(0 if offset is None else ((64 - power) << 10 | min(int((part - 0.5) * 2**11), 1023)) + 1)
+    mixed, mix = [], near_text._mix
+    monkeypatch.setattr(near_text, "_mix", lambda h: mixed.append(h.size) or mix(h))
+    assert near_text.registers(hashes, 20, 30).tolist() == expected
+    assert len(mixed) == rounds and max(mixed) <= max(n, near_text.DEALT)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(5)
     texts: list[str | None] = [None, "", "a b", "A  b", "a b c"]
