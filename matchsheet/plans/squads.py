player_alias_candidates: join only names whose word others share

Symptom: The query shuffled 106 MB for 117 MB of input to find 1,705 pairs of names.
Evidence: All names went into the self-join twice per side, once by their first and once by their last word (63 MB), and the squads were cleaned anew for each side of the join.
Fix: The distinct names are written once. An aggregate over a hash of country, birth date and word finds the words that bring names together; a semi-join keeps only names with such a word, and both sides of the join use one shuffle. Spark broadcasts the shared words only while their measured size is small.
Effect: at 1 GB of input CPU 752 -> 604 s, shuffle 1.14 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.18 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 269 -> 110 MB; at 6 GB of input CPU 1789 -> 1094 s, shuffle 3.75 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.75 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 793 -> 539 s, shuffle 1.14 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.18 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 269 -> 110 MB.

@@ -10,6 +10,7 @@ from matchsheet.functions import text as tx
 from matchsheet.functions.accents import strip_accents
 from matchsheet.operators.sequence import rows_with_repeated_keys
 from matchsheet.plans.pages import current_pages
+from matchsheet.session import materialize
 from matchsheet.sources.tables import Corpus
 
 COORDS = ["page_id", "table_idx", "row_idx"]
@@ -209,20 +210,24 @@ def approx_distinct_players(spark: SparkSession, root: str, rsd: float = 0.01) -
 def alias_candidates(squads: DataFrame) -> DataFrame:
     """Pairs of names with one birth date, one country and the same first or last word.
 
-    Names meet by that word, so only rows that may form a pair are joined.
+    Names meet by that word. Few words bring names together, so these are found first, by a hash of what
+    must be equal, and only the names that have one are joined with each other.
     """
-    names = (squads.where("player <> '' and country <> '' and birth_date is not null")
-             .groupBy("country", "birth_date", F.col("player").alias("name"))
-             .agg(F.collect_set("edition_id").alias("editions")))
+    names = materialize(
+        squads.where("player <> '' and country <> '' and birth_date is not null")
+        .groupBy("country", "birth_date", F.col("player").alias("name"))
+        .agg(F.collect_set("edition_id").alias("editions")), "player-names")
     words = F.filter(F.split(F.lower("name"), r"(?U)\s+"), lambda w: w != "")
     ends = F.array(F.struct(F.lit("first").alias("end"), F.get(words, F.lit(0)).alias("word")),
                    F.struct(F.lit("last").alias("end"), F.try_element_at(words, F.lit(-1)).alias("word")))
-    keyed = names.select("*", F.inline(ends))
-    other = keyed.select("country", "birth_date", "end", "word", F.col("name").alias("name_b"), F.col("editions").alias("_b"))
-    pairs = keyed.join(other, ["country", "birth_date", "end", "word"]).where("name < name_b")
-    return pairs.select("country", "birth_date", F.col("name").alias("name_a"), "name_b",
-                        F.size("editions").cast("long").alias("editions_a"), F.size("_b").cast("long").alias("editions_b"),
-                        F.arrays_overlap("editions", "_b").alias("same_edition")).dropDuplicates(
+    meeting = ["country", "birth_date", "end", "word"]
+    keyed = names.select("*", F.inline(ends)).withColumn("meeting", F.xxhash64(*meeting))
+    shared = materialize(keyed.groupBy("meeting").count().where("count > 1").select("meeting"), "shared-words")
+    keyed = keyed.join(shared, "meeting", "left_semi").select(*meeting, "name", "editions")
+    pairs = keyed.alias("a").join(keyed.alias("b"), meeting).where("a.name < b.name")
+    return pairs.select("country", "birth_date", F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
+                        F.size("a.editions").cast("long").alias("editions_a"), F.size("b.editions").cast("long").alias("editions_b"),
+                        F.arrays_overlap("a.editions", "b.editions").alias("same_edition")).dropDuplicates(
                             ["country", "birth_date", "name_a", "name_b"])
 
 

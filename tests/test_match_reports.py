@@ -34,6 +34,19 @@ def test_names_pair_by_first_or_last_word(spark):
     assert got == [("Jon Tiko", "Jonny Tiko", 2, 1, False), ("Jon Tiko", "jon Tikko", 2, 1, True)]
 
 
+def test_name_pairs_of_odd_rows_come_from_one_pass_over_the_squads(spark, capsys):
+    day = dt.date(1980, 1, 2)
+    rows = [("Arland", day, "Tiko", 1), ("Arland", day, "Tiko", 1), ("Arland", day, "Jon Tiko", 1), ("Arland", day, "Tiko Jon", 2),
+            ("Arland", day, " ", 1), ("Arland", day, "  ", 1), ("Arland", day, "", 1), ("Arland", day, None, 1), (None, day, "Tiko", 1),
+            (None, day, "Jon Tiko", 1), ("Borvia", day, "Al Tiko", None), ("Borvia", day, "Al  Tiko", None)]
+    pairs = alias_candidates(spark.createDataFrame(rows, "country string, birth_date date, player string, edition_id int"))
+    pairs.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert sorted(map(tuple, pairs.collect())) == [
+        ("Arland", day, "Jon Tiko", "Tiko", 1, 1, True), ("Arland", day, "Tiko", "Tiko Jon", 1, 1, False),
+        ("Borvia", day, "Al  Tiko", "Al Tiko", 0, 0, False)]
+
+
 def test_differences_pair_equal_rows_one_to_one(spark):
     make = lambda rows: spark.createDataFrame(rows, "edition_id int, player string")
     got = count_differences(make([(1, "a"), (1, "a"), (1, None), (2, "b")]), make([(1, "a"), (1, None), (3, "c")]), "roster")
